@@ -1,0 +1,67 @@
+"""Per-dispid version state for the streaming counts.
+
+A dispid may be re-exported with a corrected label, date or agent, and
+rows may arrive out of export order. The state of one dispid is its
+current version (the latest export seen). When a micro-batch changes it,
+the function emits a -1 row for the old version and a +1 row for the new
+one, so downstream counts are plain sums that retract corrections exactly.
+
+This module is pickled by value, so Spark's Python workers can run the
+state function without the package being installed on them.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+
+# Export time as microseconds since the epoch, then the version's content.
+VERSION_STATE = "exported_us bigint, dealid bigint, userid bigint, dispo string, date string"
+VERSION_COLUMNS = ["exported_us", "dealid", "userid", "dispo", "date"]
+DELTA_COLUMNS = ["dispid", "dealid", "userid", "dispo", "date", "sign"]
+
+
+def _missing(x) -> bool:
+    return x is None or (not isinstance(x, str) and pd.isna(x))
+
+
+def _clean(row) -> tuple:
+    """Plain Python values in the state's types (pandas turns nullable ids into floats)."""
+    exported, dealid, userid, dispo, date = row
+    return (
+        None if _missing(exported) else int(exported),
+        None if _missing(dealid) else int(dealid),
+        None if _missing(userid) else int(userid),
+        None if _missing(dispo) else str(dispo),
+        None if _missing(date) else str(date),
+    )
+
+
+def _rank(row: tuple) -> tuple:
+    """Latest export first; equal exports are copies, the content only breaks ties stably."""
+    return (-1 if row[0] is None else row[0], tuple("" if x is None else str(x) for x in row[1:]))
+
+
+def version_deltas(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Emit (-1 old, +1 new) version rows for a dispid whose current version changed."""
+    old = _clean(tuple(state.get)) if state.exists else None
+    best = old
+    for pdf in batches:
+        for row in pdf[VERSION_COLUMNS].itertuples(index=False, name=None):
+            row = _clean(row)
+            if best is None or _rank(row) > _rank(best):
+                best = row
+    if best is None or best == old:
+        return
+    state.update(best)
+    out = []
+    if old is not None:
+        out.append((int(key[0]), *old[1:], -1))
+    out.append((int(key[0]), *best[1:], 1))
+    yield pd.DataFrame(out, columns=DELTA_COLUMNS)
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
