@@ -517,3 +517,34 @@ FROM ({ENGAGEMENT_UPDATE_SQL}) e LEFT JOIN email_campaigns c ON 'email|' || c.id
 CAMPAIGN_DELETE_SQL = f"""
 SELECT * FROM ({TOUCH_TABLE_BUILD_SQL}) WHERE name IS NULL OR name <> {S.q(CAMPAIGN_TO_DELETE)}
 """
+
+_SMS_CAMPAIGNS_SQL = f"""
+SELECT DISTINCT 'sms|' || Name || '|' || coalesce(Version, '') AS campaign_key, 'sms' AS type, Name AS name,
+  Version AS version, Text AS text, Image AS image, {S.ymd('Date')} AS date
+FROM drop_manifest WHERE channel = 'sms'
+"""
+_MAIL_CAMPAIGNS_SQL = "SELECT DISTINCT 'mail|' || Name AS campaign_key, 'mail' AS type, Name AS name FROM drop_manifest WHERE channel = 'mail'"
+
+
+def _audit_sql(node: str, table_sql: str, key: str) -> str:
+    return f"""
+SELECT * FROM (
+  WITH t AS (SELECT coalesce(COLUMNS(* EXCLUDE ({key}))::VARCHAR, '<null>') FROM ({table_sql}))
+  SELECT {S.q(node)} AS node, attribute, count(*) AS rows, count(*) FILTER (WHERE v = '<null>') AS missing,
+    count(*) FILTER (WHERE v = '<null>') / count(*) AS share
+  FROM (UNPIVOT t ON COLUMNS(*) INTO NAME attribute VALUE v)
+  GROUP BY attribute
+)
+"""
+
+
+MISSING_ATTRIBUTE_AUDIT_SQL = (
+    _audit_sql("contacts", CONTACT_MERGE_SQL, "dealid")
+    + " UNION ALL "
+    + _audit_sql(
+        "campaigns",
+        f"SELECT * FROM ({_SMS_CAMPAIGNS_SQL}) UNION ALL BY NAME SELECT * FROM ({_MAIL_CAMPAIGNS_SQL}) "
+        f"UNION ALL BY NAME SELECT * FROM ({EMAIL_CAMPAIGN_MERGE_SQL})",
+        "campaign_key",
+    )
+)
