@@ -324,12 +324,11 @@ GROUP BY x.dealid, campaign_key, name, version, status, salesdate, datecr, dateA
 """
 
 LAST_MESSAGE_SQL = f"""
-WITH t AS (SELECT dealid, count(*) AS messages,
-  arg_max(name, (date_sent, touch_key)) FILTER (WHERE date_sent IS NOT NULL) AS last_name,
-  arg_max(type, (date_sent, touch_key)) FILTER (WHERE date_sent IS NOT NULL) AS last_type
-  FROM {_T} GROUP BY dealid)
-SELECT c.dealid, c.datecr, c.dateASAP, c.salesdate, c.email, coalesce(t.messages, 0) AS messages, t.last_name, t.last_type
-FROM {_C} c LEFT JOIN t ON t.dealid = c.dealid WHERE c.status IN ('6', '7')
+WITH n AS (SELECT dealid, count(*) AS messages FROM {_T} GROUP BY dealid),
+l AS (SELECT dealid, name AS last_name, type AS last_type FROM {_T} WHERE date_sent IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY dealid ORDER BY date_sent DESC, touch_key DESC) = 1)
+SELECT c.dealid, c.datecr, c.dateASAP, c.salesdate, c.email, coalesce(n.messages, 0) AS messages, l.last_name, l.last_type
+FROM {_C} c LEFT JOIN n ON n.dealid = c.dealid LEFT JOIN l ON l.dealid = c.dealid WHERE c.status IN ('6', '7')
 """
 
 PERIOD_CAMPAIGNS_SQL = f"""
