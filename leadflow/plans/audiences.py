@@ -57,8 +57,9 @@ def _flags(deals: DataFrame, require_unsold: bool) -> DataFrame:
     )
 
 
-def _first_eligible(value: Column, name: str) -> Column:
-    """First non-null ``value`` over eligible deals in dealid order."""
+def _first_eligible(col: str, name: str) -> Column:
+    """First non-null ``col`` over eligible deals in dealid order."""
+    value = F.col(col)
     order = F.when(F.col("eligible") & value.isNotNull(), F.col("dealid"))
     return F.min_by(value, order).alias(name)
 
@@ -70,14 +71,24 @@ def _joined(col: str, name: str) -> Column:
 
 
 def _audience_groups(flagged: DataFrame, key: str, extra: list[Column]) -> DataFrame:
-    grouped = flagged.groupBy(key).agg(
+    # Cleaned values are computed once per deal (and only for eligible deals)
+    # in a projection, so the aggregate only compares plain columns.
+    eligible = F.col("eligible")
+    prepared = flagged.select(
+        key, "dealid", "eligible", "dnc_flag", "open_status", "status", "Group",
+        F.when(eligible, parse_ymd("datecr")).alias("_datecr"),
+        F.when(eligible, parse_ymd("dateASAP")).alias("_asap"),
+        F.when(eligible, first_token(clean_person_name("ClientName"))).alias("_first"),
+        F.when(eligible, clean_phone("HomePhone")).alias("_phone"),
+    )
+    grouped = prepared.groupBy(key).agg(
         F.bool_or("eligible").alias("_any_eligible"),
         F.bool_or("dnc_flag").alias("_any_dnc"),
         F.bool_or(F.col("eligible") & F.col("open_status")).alias("_any_open"),
         F.min(F.when(F.col("eligible"), F.col("dealid"))).alias("dealid"),
-        _first_eligible(parse_ymd("datecr"), "datecr"),
-        _first_eligible(parse_ymd("dateASAP"), "dateASAP"),
-        _first_eligible(first_token(clean_person_name("ClientName")), "first_name"),
+        _first_eligible("_datecr", "datecr"),
+        _first_eligible("_asap", "dateASAP"),
+        _first_eligible("_first", "first_name"),
         *extra,
     )
     return grouped.where(F.col("_any_eligible") & ~F.col("_any_dnc") & F.col("_any_open"))
@@ -91,7 +102,7 @@ def email_audience(deals: DataFrame, agents_last: DataFrame) -> DataFrame:
         flagged,
         "email",
         [
-            _first_eligible(clean_phone("HomePhone"), "phone"),
+            _first_eligible("_phone", "phone"),
             _joined("status", "statuses"),
             _joined("Group", "groups"),
         ],

@@ -280,12 +280,26 @@ def run_lead_source_tiers(spark: SparkSession, base_dir: str) -> DataFrame:
     return lead_source_tiers(Tables(spark, base_dir).deals)
 
 
+def write_csv_table(df: DataFrame, path: str) -> DataFrame:
+    """Write a headered CSV folder (overwriting) and read it back with the same schema.
+
+    NULL is written as an empty field and the empty string as ``""``, so
+    both survive the round trip.
+    """
+    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    return (
+        df.sparkSession.read.schema(df.schema)
+        .option("header", True)
+        .option("escape", '"')
+        .option("multiLine", True)
+        .csv(path)
+    )
+
+
 def run_marketing_leads(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the lead table as headered CSV (overwriting) and return it."""
+    """Write the lead table as headered CSV (overwriting); it is the contact batch."""
     t = Tables(spark, base_dir)
-    out = marketing_leads(t.deals, t.dispos)
-    out.write.mode("overwrite").option("header", True).csv(new_location(spark, "marketing_leads"))
-    return out
+    return write_csv_table(marketing_leads(t.deals, t.dispos), new_location(spark, "marketing_leads"))
 
 
 def run_deal_dump_typing(spark: SparkSession, base_dir: str) -> DataFrame:
