@@ -210,7 +210,10 @@ def dnc_suppression_list(deals: DataFrame) -> DataFrame:
         | F.coalesce(status_code("lastdispo").contains("DNC"), F.lit(False))
     )
     pts = _contact_points(flagged.select("dealid", "EmailAddress", "HomePhone", "SecondaryPhone"), True)
-    return pts.groupBy("channel", "value").agg(F.count_distinct("dealid").alias("deals"))
+    # Distinct (value, deal) pairs first, so a value shared by a huge number of deals is spread
+    # over many tasks; then a partially aggregated count.
+    pairs = pts.select("channel", "value", "dealid").distinct()
+    return pairs.groupBy("channel", "value").agg(F.count("*").alias("deals"))
 
 
 def contact_point_reuse(deals: DataFrame) -> DataFrame:
@@ -219,11 +222,12 @@ def contact_point_reuse(deals: DataFrame) -> DataFrame:
         "dealid", "EmailAddress", "HomePhone", (~is_blank("salesdate")).alias("sold_flag")
     )
     pts = _contact_points(slim, include_secondary=False)
-    agg = pts.groupBy("channel", "value").agg(
-        F.count_distinct("dealid").alias("deals"),
+    pairs = pts.select("channel", "value", "dealid", "sold_flag").dropDuplicates(["channel", "value", "dealid"])
+    agg = pairs.groupBy("channel", "value").agg(
+        F.count("*").alias("deals"),
         F.min("dealid").alias("first_dealid"),
         F.max("dealid").alias("last_dealid"),
-        F.count_distinct(F.when(F.col("sold_flag"), F.col("dealid"))).alias("sold"),
+        F.count_if("sold_flag").alias("sold"),
     )
     return agg.where(F.col("deals") >= 2)
 

@@ -27,10 +27,12 @@ from leadflow.functions.classify import (
     is_admin_dispo,
 )
 from leadflow.functions.clean import PLACEHOLDER_NAME, agent_display_name, parse_ymd
-from leadflow.operators.core import current_rows, null_if_zero, top_per_key
+from leadflow.operators.core import current_rows, top_per_key
+from leadflow.operators.relational import count_pivot
 from leadflow.sources.store import new_location, write_parquet
 from leadflow.sources.tables import Tables
 
+CONTACT_TYPES = ("Admin", "Contacted", "Not Contacted")
 DROPPED_DISPO_COLUMNS = ("description", "qareport2", "fronter", "status", "timezone", "timeEST")
 
 
@@ -71,11 +73,7 @@ def dispo_type_counts(dispos: DataFrame) -> DataFrame:
     """Per deal: current dispids by contact type; a type with none is NULL."""
     cur = current_dispos(dispos, ("dealid", "dispo")).where(F.col("dispo").isNotNull())
     typed = cur.select("dealid", dispo_contact_type(F.lower("dispo")).alias("t"))
-    return typed.groupBy("dealid").agg(
-        null_if_zero(F.count_if(F.col("t") == "Admin")).alias("admin"),
-        null_if_zero(F.count_if(F.col("t") == "Contacted")).alias("contacted"),
-        null_if_zero(F.count_if(F.col("t") == "Not Contacted")).alias("not_contacted"),
-    )
+    return count_pivot(typed, "dealid", "t", CONTACT_TYPES, ["admin", "contacted", "not_contacted"])
 
 
 def last_agent(dispos: DataFrame, agents: DataFrame) -> DataFrame:

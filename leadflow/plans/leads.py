@@ -36,6 +36,7 @@ from leadflow.functions.clean import (
     parse_ymd,
     rest_after_first_token,
 )
+from leadflow.operators.relational import activity_count
 from leadflow.sources.store import new_location, write_parquet
 from leadflow.sources.tables import Tables
 
@@ -116,8 +117,7 @@ def marketing_leads(
     deals: DataFrame, dispos: DataFrame, brand_map: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Lead table with brand, source, clean tags and contacts, dates, sale measures, dispo count."""
-    counts = dispos.groupBy("dealid").agg(F.count_distinct("dispid").alias("dispo_count"))
-    return lead_columns(deals, brand_map).join(counts, "dealid", "left")
+    return activity_count(lead_columns(deals, brand_map), dispos)
 
 
 DEAL_DATE_COLUMNS = ("datecr", "dateASAP", "salesdate")

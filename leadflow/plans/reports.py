@@ -204,7 +204,7 @@ def email_engagement_reconciliation(email_campaigns, sends) -> DataFrame:
     """Reported sent/read counters of each campaign against the synced sends and reads."""
     latest = top_per_key(sends, "id", ["synced_at"], payload=["email_id", "is_read", "open_count"])
     per_campaign = latest.groupBy("email_id").agg(
-        F.count_distinct("id").alias("sends"),
+        F.count("*").alias("sends"),
         F.count_if(F.col("is_read").isin("1", "true")).alias("reads"),
         F.sum("open_count").alias("opens"),
     )

@@ -23,6 +23,7 @@ from leadflow.functions import sqltext as S
 from leadflow.functions.classify import MILESTONES, STAGES, TRANSFER_STAGE, map_stage, stage_label_map
 from leadflow.functions.clean import parse_ymd, title_case
 from leadflow.operators.core import sequence_within_key
+from leadflow.operators.relational import row_total, sum_pivot
 from leadflow.sources.store import new_location, write_parquet
 from leadflow.sources.tables import Tables
 
@@ -123,15 +124,16 @@ def stage_days(
     with_type: bool = True,
 ) -> DataFrame:
     """Per file: summed gap days per stage column, status, sold flag, type, since-update and total."""
-    sums = [F.sum(F.when(F.col("stage") == name, F.col("gap_days").cast("bigint"))).alias(col) for name, col in stages]
-    today = F.sum(F.when(F.col("stage") == "Today", F.col("gap_days").cast("bigint"))).alias("_today")
-    per_file = events.groupBy("propertyid").agg(*sums, today)
+    names = [n for n, _ in stages] + ["Today"]
+    cols = [c for _, c in stages] + ["_today"]
+    gaps = events.withColumn("gap_days", F.col("gap_days").cast("bigint"))
+    per_file = sum_pivot(gaps, "propertyid", "stage", "gap_days", names, cols)
     attrs = property_files.select("propertyid", "status", "mt_tr", "resortfamily", "startdate")
     j = per_file.join(attrs, "propertyid")
     sold = F.col("status") == SOLD_STATUS
     since = F.when(sold, F.lit(0).cast("bigint")).otherwise(F.col("_today"))
     stage_cols = [c for _, c in stages]
-    total = sum((F.coalesce(F.col(c), F.lit(0)) for c in stage_cols), F.lit(0).cast("bigint"))
+    total = row_total(stage_cols)
     out = [
         "propertyid",
         *stage_cols,

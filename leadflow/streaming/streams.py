@@ -196,7 +196,8 @@ def dispo_version_deltas(dispo_rows: DataFrame) -> DataFrame:
     """Per dispid, retract the previous current row and assert the new one (state per dispid)."""
     rows = dispo_rows.select(
         "dispid",
-        F.unix_micros(F.col("exported_at").cast("timestamp")).alias("exported_us"),
+        # Microseconds since the epoch of the zone-less export time, independent of the session zone.
+        F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', exported_at)").alias("exported_us"),
         "dealid",
         "userid",
         "dispo",
