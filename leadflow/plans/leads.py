@@ -446,3 +446,60 @@ SELECT dealid, {S.ymd('datecr')} AS datecr, {S.ymd('dateASAP')} AS dateASAP,
   {S.present('salesdate')} AS sold, {_SOURCE} AS source
 FROM deals WHERE {S.ymd('datecr')} > {S.ymd('dateASAP')}
 """
+
+
+# ---------------------------------------------------------------------------
+# Lead response time (how fast each channel's leads are first reached)
+
+
+def lead_response_time(deals: DataFrame, dispos: DataFrame) -> DataFrame:
+    """Per creation month and decided source: leads, leads reached, days to first contact.
+
+    A lead is reached by its earliest dated dispo (current rows only) whose
+    contact type is Contacted; ``avg_days`` and ``max_days`` measure the
+    days from creation to that dispo over reached leads.
+    """
+    from leadflow.functions.classify import dispo_contact_type
+    from leadflow.plans.dispos import current_dispos
+
+    cur = current_dispos(dispos, ("dealid", "dispo", "date"))
+    reached = (
+        cur.where(dispo_contact_type(F.lower("dispo")) == "Contacted")
+        .select("dealid", parse_ymd("date").alias("d"))
+        .where(F.col("d").isNotNull())
+        .groupBy("dealid")
+        .agg(F.min("d").alias("first_contact"))
+    )
+    d = with_source(deals).select(
+        "dealid", "source", parse_ymd("datecr").alias("datecr")
+    ).where(F.col("datecr").isNotNull())
+    j = d.join(reached, "dealid", "left").withColumn("days", F.datediff("first_contact", "datecr"))
+    return j.groupBy(F.trunc("datecr", "month").alias("month"), "source").agg(
+        F.count("*").alias("leads"),
+        F.count("first_contact").alias("reached"),
+        F.avg("days").alias("avg_days"),
+        F.max("days").alias("max_days"),
+    )
+
+
+def run_lead_response_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return lead_response_time(t.deals, t.dispos)
+
+
+def _response_sql() -> str:
+    from leadflow.functions.classify import CONTACT_TYPE_DEFAULT, CONTACT_TYPE_RULES
+
+    t = S.classify("lower(dispo)", CONTACT_TYPE_RULES, CONTACT_TYPE_DEFAULT)
+    return f"""
+WITH c AS (SELECT * FROM dispos QUALIFY row_number() OVER (PARTITION BY dispid ORDER BY exported_at DESC) = 1),
+r AS (SELECT dealid, min({S.ymd('date')}) AS first_contact FROM c
+      WHERE {t} = 'Contacted' AND {S.ymd('date')} IS NOT NULL GROUP BY dealid),
+d AS (SELECT dealid, {_SOURCE} AS source, {S.ymd('datecr')} AS datecr FROM deals WHERE {S.ymd('datecr')} IS NOT NULL)
+SELECT date_trunc('month', d.datecr)::DATE AS month, source, count(*) AS leads, count(r.first_contact) AS reached,
+  avg(datediff('day', d.datecr, r.first_contact)) AS avg_days, max(datediff('day', d.datecr, r.first_contact))::INT AS max_days
+FROM d LEFT JOIN r USING (dealid) GROUP BY 1, 2
+"""
+
+
+LEAD_RESPONSE_TIME_SQL = _response_sql()

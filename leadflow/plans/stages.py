@@ -413,3 +413,50 @@ SELECT label, {_map_sql('label', stage_label_map())} AS stage, count(*) FILTER (
   count(*) FILTER (WHERE f = 1) AS history_rows, count(*) FILTER (WHERE f = 2) AS stage_rows
 FROM l WHERE label IS NOT NULL GROUP BY label
 """
+
+
+# ---------------------------------------------------------------------------
+# Stage transitions (where files move, and how long each move takes)
+
+
+def stage_transition_counts(events: DataFrame) -> DataFrame:
+    """Per (from stage, to stage): moves between consecutive events of a file.
+
+    Consecutive events are paired with an equi-join on (file, seq + 1), so no
+    per-file window is needed. Pairs involving the as-of marker (Today) and
+    repeats of the same stage are not moves. ``days`` of a move is the gap
+    credited to the event entering the new stage.
+    """
+    cur = events.select("propertyid", "seq", F.col("stage").alias("to_stage"), "gap_days")
+    prev = events.select("propertyid", (F.col("seq") + 1).alias("seq"), F.col("stage").alias("from_stage"))
+    pairs = cur.join(prev, ["propertyid", "seq"]).where(
+        (F.col("from_stage") != F.col("to_stage"))
+        & (F.col("from_stage") != "Today")
+        & (F.col("to_stage") != "Today")
+    )
+    per_file = pairs.groupBy("from_stage", "to_stage", "propertyid").agg(
+        F.count("*").alias("n"), F.sum("gap_days").alias("days"), F.max("gap_days").alias("max_days")
+    )
+    return per_file.groupBy("from_stage", "to_stage").agg(
+        F.sum("n").alias("moves"),
+        F.count("*").alias("files"),
+        (F.sum("days") / F.sum("n")).alias("avg_days"),
+        F.max("max_days").cast("bigint").alias("max_days"),
+    )
+
+
+def run_stage_transition_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stage_transition_counts(stage_events(*_feeds(spark, base_dir)))
+
+
+STAGE_TRANSITION_COUNTS_SQL = f"""
+WITH e AS ({STAGE_EVENTS_SQL}),
+p AS (
+  SELECT b.propertyid, a.stage AS from_stage, b.stage AS to_stage, b.gap_days
+  FROM e a JOIN e b ON a.propertyid = b.propertyid AND b.seq = a.seq + 1
+  WHERE a.stage <> b.stage AND a.stage <> 'Today' AND b.stage <> 'Today'
+)
+SELECT from_stage, to_stage, count(*) AS moves, count(DISTINCT propertyid) AS files,
+  sum(gap_days) / count(*) AS avg_days, max(gap_days)::BIGINT AS max_days
+FROM p GROUP BY 1, 2
+"""
