@@ -6,8 +6,10 @@ stopped at any point (a lost driver, a failed stage) is restarted with
 the same run folder and redoes only the steps that had not committed.
 
 Order: type the deal dump, enrich dispos, build the lead table, load
-contacts, dispo types and edges, campaigns and touches, then the audiences,
-the stage report, the campaign reports and the attribution credits.
+contacts, dispo types and edges, campaigns and touches, then the audiences
+and suppression lists, the stage reports (and the published headerless
+export), the campaign reports, the attribution credits and the propensity
+scores of open leads.
 """
 
 from __future__ import annotations
@@ -17,8 +19,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.plans import attribution, audiences, dispos, graph, leads, reports, stages
-from leadflow.sources.store import committed_step, new_location
+from leadflow.plans import attribution, audiences, dispos, graph, leads, propensity, reports, stages
+from leadflow.sources.store import committed_step, is_committed, new_location
 from leadflow.sources.tables import Tables
 
 
@@ -53,9 +55,21 @@ def nightly_refresh(spark: SparkSession, base_dir: str, run_dir: str) -> DataFra
     agents_last = step("last_agent", lambda: dispos.last_agent(t.dispos, t.agents))
     step("email_audience", lambda: audiences.email_audience(t.deals, agents_last))
     step("sms_audience", lambda: audiences.sms_audience(t.deals, agents_last))
-    step("stage_days_all", lambda: stages.stage_days_all(t.property_files, t.admin_log, t.stage_log))
+    step("dnc_suppression_list", lambda: audiences.dnc_suppression_list(t.deals))
+    step("postal_appended", lambda: audiences.postal_appended(t.deals, t.vendor_addresses))
+    step("postal_crm", lambda: audiences.postal_crm(t.deals, t.vendor_addresses))
+    report = step("stage_days_all", lambda: stages.stage_days_all(t.property_files, t.admin_log, t.stage_log))
+    step("stage_days_transfer", lambda: stages.stage_days_transfer(t.property_files, t.admin_log, t.stage_log))
+    export_path = f"{run_dir}/stage_report_export"
+    if not is_committed(spark, export_path):
+        stages.export_report(report.select(*stages.REPORT_CONTRACT.fieldNames()), export_path)
+    exported = (
+        spark.read.schema(stages.REPORT_CONTRACT).option("escape", '"').option("multiLine", True).csv(export_path)
+    )
     step("conversion_window", lambda: reports.conversion_window(touches, edges, t.email_campaigns))
     step("last_message", lambda: reports.last_message(contacts, touches))
+    step("campaign_reach_summary", lambda: reports.campaign_reach_summary(contacts, touches))
+    step("sold_contact_attribution", lambda: attribution.sold_contact_attribution(contacts, touches))
     sequence = step("touch_sequence", lambda: attribution.touch_sequence(touches))
 
     def all_credits() -> DataFrame:
@@ -67,10 +81,13 @@ def nightly_refresh(spark: SparkSession, base_dir: str, run_dir: str) -> DataFra
 
     step("credits", all_credits)
     step("attribution_model_comparison", lambda: attribution.attribution_model_comparison(sequence))
+    step("lead_sale_propensity", lambda: propensity.lead_sale_propensity(t.deals, t.dispos))
 
+    tables = [(name, spark.read.parquet(path), path) for name, path in done]
+    tables.append(("stage_report_export", exported, export_path))
     summary = None
-    for i, (name, path) in enumerate(done, start=1):
-        rows = spark.read.parquet(path).agg(
+    for i, (name, df, path) in enumerate(tables, start=1):
+        rows = df.agg(
             F.lit(i).alias("step"), F.lit(name).alias("name"), F.lit(path).alias("path"), F.count("*").alias("rows")
         )
         summary = rows if summary is None else summary.unionByName(rows)

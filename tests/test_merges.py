@@ -70,3 +70,17 @@ def test_campaign_delete_is_idempotent(spark, small_dir):
     assert rows(t2) == rows(t1) and rows(c2) == rows(c1)
     _, same = graph.delete_campaign(camps, touches, "No Such Campaign")
     assert same.count() == touches.count()
+
+
+def test_nightly_refresh_resumes_without_redoing_committed_steps(spark, small_dir, tmp_path):
+    import os
+
+    from leadflow.plans.refresh import nightly_refresh
+
+    run = str(tmp_path / "refresh")
+    first = {r.name: r.rows for r in nightly_refresh(spark, small_dir, run).collect()}
+    assert first["contacts"] > 0 and first["touches"] > 0 and first["stage_report_export"] == first["stage_days_all"]
+    marker = os.path.join(run, "touches", "_SUCCESS")
+    stamp = os.path.getmtime(marker)
+    again = {r.name: r.rows for r in nightly_refresh(spark, small_dir, run).collect()}
+    assert again == first and os.path.getmtime(marker) == stamp
