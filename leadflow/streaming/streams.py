@@ -9,15 +9,17 @@ Sinks are written with ``foreachBatch`` into one folder per micro-batch
 the sink idempotent without a transactional table format. A table's
 current content is the newest epoch's row per key.
 
-Two kinds of state are used:
-
-* per-key maxima (current stage of a file, latest export of an edge,
-  latest sync of a send) are plain streaming aggregates;
-* counts that must move when a re-exported dispid changes label, day or
-  agent are driven by a small per-dispid state (``applyInPandasWithState``)
-  that emits a -1 row for the old version and a +1 row for the new one; the
-  counts are sums of these deltas, so a late correction is retracted
-  exactly and no group ever holds more than one dispid's history.
+State is kept two ways:
+
+* per-key maxima (current stage of a file, latest export of an edge or of a
+  dispid, latest sync of a send) are JVM streaming aggregates; each
+  micro-batch appends only the keys whose value changed. Counts per deal
+  or per day are read off the per-dispid table, so a re-export that moves
+  a dispid to another label or day moves its count;
+* the last dispo of each deal keeps a per-deal candidate log: a small
+  per-dispid state (``applyInPandasWithState``) retracts a dispid's old
+  version (-1) and asserts its new one (+1), so each micro-batch writes only
+  its own rows and a correction to an older date is undone exactly.
 """
 
 from __future__ import annotations
@@ -31,7 +33,8 @@ from pyspark.sql.types import StructType
 
 from leadflow.functions.classify import MILESTONES, dispo_contact_type, is_admin_dispo, map_stage, stage_label_map
 from leadflow.functions.clean import PLACEHOLDER_NAME, parse_ymd
-from leadflow.operators.core import null_if_zero, top_per_key
+from leadflow.operators.core import top_per_key
+from leadflow.operators.relational import count_pivot
 from leadflow.plans.graph import EDGE_KEY, dispo_edge_batch, is_read_flag
 from leadflow.sources.store import _fs, new_location, path_exists
 from leadflow.sources.tables import Tables, schema_of, table_path
@@ -187,7 +190,7 @@ def engagement_stream_state(spark: SparkSession, base_dir: str, root: str, max_f
 
 
 # ---------------------------------------------------------------------------
-# Per-dispid versions as retractable deltas
+# Per-dispid versions: current table and retractable deltas
 
 DELTA_SCHEMA = (
     "dispid bigint, dealid bigint, userid bigint, dispo string, date string, sign int"
@@ -208,58 +211,57 @@ def dispo_version_deltas(dispo_rows: DataFrame) -> DataFrame:
     )
 
 
-TYPE_COUNT_SCHEMA = "dealid bigint, contact_type string, n bigint"
+DISPID_SCHEMA = (
+    "dispid bigint, exported_at timestamp_ntz, dealid bigint, userid bigint, dispo string, date string"
+)
+SYSTEM_USER = 1
 
 
-def dispo_stream_counts(spark: SparkSession, base_dir: str, root: str, max_files_per_trigger=None) -> DataFrame:
-    """Per-deal dispo counts by contact type, each dispid counted once at its current label."""
-    deltas = dispo_version_deltas(read_stream(spark, base_dir, "dispos", max_files_per_trigger))
+def dispid_updates(dispo_rows: DataFrame) -> DataFrame:
+    """Streaming aggregate: per dispid, its current version (latest export) so far."""
+    agg = dispo_rows.groupBy("dispid").agg(
+        F.max(F.struct("exported_at", "dealid", "userid", "dispo", "date")).alias("_c")
+    )
+    return agg.select("dispid", "_c.exported_at", "_c.dealid", "_c.userid", "_c.dispo", "_c.date")
 
-    def sink(batch: DataFrame, epoch_id: int) -> None:
-        typed = batch.where(F.col("dispo").isNotNull()).select(
-            "dealid", dispo_contact_type(F.lower("dispo")).alias("contact_type"), "sign"
-        )
-        write_epoch(typed.groupBy("dealid", "contact_type").agg(F.sum("sign").alias("n")), f"{root}/deltas", epoch_id)
 
-    run_to_end(deltas, f"{root}/checkpoint", sink, output_mode="append")
-    log = read_log(spark, f"{root}/deltas", StructType.fromDDL(TYPE_COUNT_SCHEMA))
-    net = log.groupBy("dealid", "contact_type").agg(F.sum("n").alias("n")).where(F.col("n") != 0)
-    return net.groupBy("dealid").agg(
-        null_if_zero(F.sum(F.when(F.col("contact_type") == "Admin", F.col("n")).otherwise(0))).alias("admin"),
-        null_if_zero(F.sum(F.when(F.col("contact_type") == "Contacted", F.col("n")).otherwise(0))).alias("contacted"),
-        null_if_zero(F.sum(F.when(F.col("contact_type") == "Not Contacted", F.col("n")).otherwise(0))).alias(
-            "not_contacted"
-        ),
-    ).where(F.coalesce("admin", "contacted", "not_contacted").isNotNull())
-
-
-DAILY_SCHEMA = "day date, contact_type string, dealid bigint, n bigint, system bigint"
-SYSTEM_USER = 1
+def current_dispid_table(spark: SparkSession, base_dir: str, root: str, max_files_per_trigger=None) -> DataFrame:
+    """Run the dispo stream into the per-dispid table; return each dispid's current version.
 
+    Spark's state store keeps the per-dispid maximum (so every dispid is
+    seen once however often it is re-exported); each micro-batch appends
+    only the dispids whose current version changed.
+    """
+    updates = dispid_updates(read_stream(spark, base_dir, "dispos", max_files_per_trigger))
+    run_to_end(updates, f"{root}/checkpoint", lambda df, e: write_epoch(df, f"{root}/dispids", e))
+    return latest_view(spark, f"{root}/dispids", ["dispid"], StructType.fromDDL(DISPID_SCHEMA))
 
-def daily_dispo_volume(spark: SparkSession, base_dir: str, root: str, max_files_per_trigger=None) -> DataFrame:
-    """Daily dispo volume by contact type; late and re-exported rows correct past days."""
-    deltas = dispo_version_deltas(read_stream(spark, base_dir, "dispos", max_files_per_trigger))
 
-    def sink(batch: DataFrame, epoch_id: int) -> None:
-        typed = batch.select(
-            parse_ymd("date").alias("day"),
-            dispo_contact_type(F.lower("dispo")).alias("contact_type"),
-            "dealid",
-            "sign",
-            (F.col("userid") == SYSTEM_USER).alias("sys"),
-        ).where(F.col("day").isNotNull() & F.col("contact_type").isNotNull())
-        per = typed.groupBy("day", "contact_type", "dealid").agg(
-            F.sum("sign").alias("n"), F.sum(F.when(F.col("sys"), F.col("sign")).otherwise(0)).alias("system")
-        )
-        write_epoch(per, f"{root}/deltas", epoch_id)
+def dispo_stream_counts(spark: SparkSession, base_dir: str, root: str, max_files_per_trigger=None) -> DataFrame:
+    """Per-deal dispo counts by contact type, each dispid counted once at its current label."""
+    current = current_dispid_table(spark, base_dir, root, max_files_per_trigger)
+    typed = current.where(F.col("dispo").isNotNull()).select(
+        "dealid", dispo_contact_type(F.lower("dispo")).alias("t")
+    )
+    return count_pivot(typed, "dealid", "t", ("Admin", "Contacted", "Not Contacted"),
+                       ["admin", "contacted", "not_contacted"])
 
-    run_to_end(deltas, f"{root}/checkpoint", sink, output_mode="append")
-    log = read_log(spark, f"{root}/deltas", StructType.fromDDL(DAILY_SCHEMA))
-    net = log.groupBy("day", "contact_type", "dealid").agg(F.sum("n").alias("n"), F.sum("system").alias("system"))
-    net = net.where(F.col("n") > 0)
-    return net.groupBy("day", "contact_type").agg(
-        F.sum("n").alias("dispos"), F.count("*").alias("deals"), F.sum("system").alias("system")
+
+def daily_dispo_volume(spark: SparkSession, base_dir: str, root: str, max_files_per_trigger=None) -> DataFrame:
+    """Daily dispo volume by contact type; late and re-exported rows correct past days."""
+    current = current_dispid_table(spark, base_dir, root, max_files_per_trigger)
+    typed = current.select(
+        parse_ymd("date").alias("day"),
+        dispo_contact_type(F.lower("dispo")).alias("contact_type"),
+        "dealid",
+        (F.col("userid") == SYSTEM_USER).alias("sys"),
+    ).where(F.col("day").isNotNull() & F.col("contact_type").isNotNull())
+    # Per (day, type, deal) first, so a hot deal is reduced before the per-day count.
+    per_deal = typed.groupBy("day", "contact_type", "dealid").agg(
+        F.count("*").alias("n"), F.count_if("sys").alias("s")
+    )
+    return per_deal.groupBy("day", "contact_type").agg(
+        F.sum("n").alias("dispos"), F.count("*").alias("deals"), F.sum("s").alias("system")
     )
 
 
@@ -267,55 +269,40 @@ def daily_dispo_volume(spark: SparkSession, base_dir: str, root: str, max_files_
 # Last non-admin dispo of each deal
 
 
-LAST_AGENT_SCHEMA = (
-    "dealid bigint, date date, userid bigint, dispid bigint, agent_first string, agent_last string, "
-    "deleted boolean"
-)
-CURRENT_DISPID_SCHEMA = "dispid bigint, dealid bigint, userid bigint, dispo string, date string"
+CANDIDATE_SCHEMA = "dealid bigint, dispid bigint, userid bigint, date date, n bigint"
 
 
 def last_dispo_stream(spark: SparkSession, base_dir: str, root: str, max_files_per_trigger=None) -> DataFrame:
     """Keep each deal's latest non-admin dispo and agent current as dispos arrive.
 
-    The stream keeps each dispid's current row (a per-dispid streaming
-    maximum). Each micro-batch appends the changed dispids to a per-dispid
-    log and recomputes the last dispo of just the deals it touched from
-    that log, appending the result (or a deletion marker) to a per-deal log.
+    Each dispid's current version is kept in per-dispid state; when it
+    changes, the old version is retracted (-1) and the new one asserted
+    (+1). Non-admin versions are appended per micro-batch to a candidate
+    log, so a batch costs only its own rows. The current table is read off
+    that log: candidates with a positive net count, then the newest per
+    deal (NULL dates lose, ties to the highest dispid), which a corrected
+    or re-labelled re-export therefore moves exactly.
     """
     agents = Tables(spark, base_dir).agents.select("userid", "fname", "lname")
-    rows = read_stream(spark, base_dir, "dispos", max_files_per_trigger)
-    current = rows.groupBy("dispid").agg(
-        F.max(F.struct("exported_at", "dealid", "userid", "dispo", "date")).alias("_c")
-    ).select("dispid", "_c.dealid", "_c.userid", "_c.dispo", "_c.date")
-    dispid_schema = StructType.fromDDL(CURRENT_DISPID_SCHEMA)
-    deal_schema = StructType.fromDDL(LAST_AGENT_SCHEMA)
+    deltas = dispo_version_deltas(read_stream(spark, base_dir, "dispos", max_files_per_trigger))
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
-        write_epoch(batch, f"{root}/dispids", epoch_id)
-        touched = batch.select("dealid").distinct()
-        log = read_log(spark, f"{root}/dispids", dispid_schema).where(F.col(EPOCH) <= epoch_id)
-        cur = top_per_key(log.join(touched, "dealid", "left_semi"), "dispid", [EPOCH],
-                          payload=["dealid", "userid", "dispo", "date"])
         label = F.lower("dispo")
-        kept = cur.where(label.isNotNull() & ~is_admin_dispo(label)).select(
-            "dealid", "dispid", "userid", parse_ymd("date").alias("date")
+        kept = batch.where(label.isNotNull() & ~is_admin_dispo(label)).select(
+            "dealid", "dispid", "userid", parse_ymd("date").alias("date"), "sign"
         )
-        latest = top_per_key(kept, "dealid", ["date", "dispid"], payload=["date", "userid", "dispid"])
-        named = latest.join(agents, "userid", "left").select(
-            "dealid", "date", "userid", "dispid",
-            F.coalesce("fname", F.lit(PLACEHOLDER_NAME)).alias("agent_first"),
-            F.coalesce("lname", F.lit(PLACEHOLDER_NAME)).alias("agent_last"),
-            F.lit(False).alias("deleted"),
-        )
-        gone = touched.join(latest.select("dealid"), "dealid", "left_anti").select(
-            "dealid", *[F.lit(None).cast(f.dataType).alias(f.name) for f in deal_schema.fields[1:6]],
-            F.lit(True).alias("deleted"),
-        )
-        write_epoch(named.unionByName(gone), f"{root}/deals", epoch_id)
+        per = kept.groupBy("dealid", "dispid", "userid", "date").agg(F.sum("sign").cast("bigint").alias("n"))
+        write_epoch(per, f"{root}/candidates", epoch_id)
 
-    run_to_end(current, f"{root}/checkpoint", sink)
-    view = latest_view(spark, f"{root}/deals", ["dealid"], deal_schema)
-    return view.where(~F.col("deleted")).drop("deleted")
+    run_to_end(deltas, f"{root}/checkpoint", sink, output_mode="append")
+    log = read_log(spark, f"{root}/candidates", StructType.fromDDL(CANDIDATE_SCHEMA))
+    live = log.groupBy("dealid", "dispid", "userid", "date").agg(F.sum("n").alias("n")).where(F.col("n") > 0)
+    latest = top_per_key(live, "dealid", ["date", "dispid"], payload=["date", "userid", "dispid"])
+    return latest.join(agents, "userid", "left").select(
+        "dealid", "date", "userid", "dispid",
+        F.coalesce("fname", F.lit(PLACEHOLDER_NAME)).alias("agent_first"),
+        F.coalesce("lname", F.lit(PLACEHOLDER_NAME)).alias("agent_last"),
+    )
 
 
 # ---------------------------------------------------------------------------
