@@ -46,3 +46,15 @@ def test_conversion_window_uses_equi_joins_only(spark, small_dir):
 
     text = plan_text(reports.run_conversion_window(spark, small_dir))
     assert "NestedLoop" not in text and "Cartesian" not in text
+
+
+@pytest.mark.parametrize("name,job,sql", BATCH, ids=[c[0] for c in BATCH])
+def test_scans_read_only_needed_columns(spark, small_dir, name, job, sql):
+    """The dispo dump's free-text columns are never read by jobs that do not output them."""
+    import re
+
+    text = plan_text(job(spark, small_dir))
+    for schema in re.findall(r"ReadSchema: (struct<[^\n]*>)", text):
+        if "dispid:bigint" in schema and "exported_at" in schema:
+            for wide in ("description", "qareport2", "timeEST"):
+                assert wide not in schema, f"{name} reads dispos.{wide}"
