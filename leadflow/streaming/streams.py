@@ -36,7 +36,7 @@ from leadflow.functions.clean import PLACEHOLDER_NAME, parse_ymd
 from leadflow.operators.core import top_per_key
 from leadflow.operators.relational import count_pivot
 from leadflow.plans.graph import EDGE_KEY, dispo_edge_batch, is_read_flag
-from leadflow.sources.store import _fs, new_location, path_exists
+from leadflow.sources.store import _fs, committed_step, is_committed, new_location, path_exists
 from leadflow.sources.tables import Tables, schema_of, table_path
 from leadflow.streaming.versions import VERSION_STATE, version_deltas
 
@@ -69,11 +69,39 @@ def write_epoch(df: DataFrame, root: str, epoch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{root}/{EPOCH}={epoch_id}")
 
 
+BASE_SUFFIX = ".base"
+
+
+def committed_bases(spark: SparkSession, root: str) -> list[int]:
+    """Epochs up to which the log under ``root`` has committed compactions, ascending."""
+    base_root = root + BASE_SUFFIX
+    if not path_exists(spark, base_root):
+        return []
+    fs, p = _fs(spark, base_root)
+    found = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and is_committed(spark, str(status.getPath())):
+            found.append(int(name[len("upto="):]))
+    return sorted(found)
+
+
 def read_log(spark: SparkSession, root: str, schema) -> DataFrame:
-    """All epochs written under ``root`` (empty when no batch has run)."""
+    """All rows of the epoch log under ``root`` (empty when no batch has run).
+
+    When the log has been compacted, the newest committed base is read and
+    only the epochs after it, which partition pruning skips on the
+    ``epoch`` folders.
+    """
     if not path_exists(spark, root):
         return spark.createDataFrame([], schema).withColumn(EPOCH, F.lit(0).cast("bigint"))
-    return spark.read.parquet(root)
+    log = spark.read.parquet(root)
+    bases = committed_bases(spark, root)
+    if bases:
+        upto = bases[-1]
+        base = spark.read.parquet(f"{root}{BASE_SUFFIX}/upto={upto}")
+        log = log.where(F.col(EPOCH) > upto).unionByName(base)
+    return log
 
 
 def latest_view(spark: SparkSession, root: str, keys, schema) -> DataFrame:
@@ -83,6 +111,35 @@ def latest_view(spark: SparkSession, root: str, keys, schema) -> DataFrame:
     return top_per_key(log, keys, [EPOCH], payload=payload).select(*[f.name for f in schema.fields])
 
 
+def compact_log(spark: SparkSession, root: str, keys, schema, mode: str = "latest") -> int | None:
+    """Fold the log under ``root`` into a committed base so later reads skip old epochs.
+
+    ``mode`` ``latest`` keeps each key's newest row; ``sum`` keeps each key's
+    net ``n`` (rows netting to zero are dropped). The base covers every epoch
+    present when the compaction starts; a stream may keep appending while it
+    runs. Nothing is deleted. Returns the epoch covered, or None for an
+    empty log.
+    """
+    if not path_exists(spark, root):
+        return None
+    upto = spark.read.parquet(root).agg(F.max(EPOCH)).first()[0]
+    if upto is None:
+        return None
+    src = read_log(spark, root, schema).where(F.col(EPOCH) <= upto)
+    if mode == "latest":
+        rows = top_per_key(src, keys, [EPOCH])
+    elif mode == "sum":
+        rows = (
+            src.groupBy(*keys).agg(F.sum("n").cast("bigint").alias("n"))
+            .where(F.col("n") != 0)
+            .withColumn(EPOCH, F.lit(upto))
+        )
+    else:
+        raise ValueError(f"unknown compaction mode {mode!r}")
+    committed_step(spark, f"{root}{BASE_SUFFIX}/upto={upto}", lambda: rows)
+    return upto
+
+
 def run_to_end(
     frame: DataFrame,
     checkpoint: str,
@@ -305,6 +362,24 @@ def last_dispo_stream(spark: SparkSession, base_dir: str, root: str, max_files_p
     )
 
 
+# ---------------------------------------------------------------------------
+# Compaction of each stream's table log
+
+
+def compact_stream(spark: SparkSession, root: str, name: str) -> int | None:
+    """Compact the table log of the stream ``name`` kept under ``root``."""
+    logs = {
+        "current_stage_stream": ("table", ["pid"], CURRENT_STAGE_SCHEMA, "latest"),
+        "dispo_update_stream": ("table", EDGE_KEY, EDGE_SCHEMA, "latest"),
+        "engagement_stream_state": ("table", ["id"], ENGAGEMENT_SCHEMA, "latest"),
+        "dispo_stream_counts": ("dispids", ["dispid"], DISPID_SCHEMA, "latest"),
+        "daily_dispo_volume": ("dispids", ["dispid"], DISPID_SCHEMA, "latest"),
+        "last_dispo_stream": ("candidates", ["dealid", "dispid", "userid", "date"], CANDIDATE_SCHEMA, "sum"),
+    }
+    folder, keys, ddl, mode = logs[name]
+    return compact_log(spark, f"{root}/{folder}", keys, StructType.fromDDL(ddl), mode)
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a folder of dumps: each runs its stream in a fresh folder
 

@@ -81,3 +81,30 @@ def test_current_stage_resume(spark, tmp_path):
     _, got = run_in_two_sessions(spark, tmp_path, "stage_log", streams.current_stage_stream)
     whole = streams.current_stage_stream(spark, os.environ["TEST_DATA_DIR"] + "/sf0.001", str(tmp_path / "one"))
     assert rows(got) == rows(whole)
+
+
+def test_compacted_logs_give_the_same_tables(spark, tmp_path):
+    """Compact after the first session: reads skip old epochs and the results do not change."""
+    src = os.environ["TEST_DATA_DIR"] + "/sf0.001"
+    for name, job, batch in (
+        ("dispo_update_stream", streams.dispo_update_stream, lambda t: graph.dispo_upsert(t.dispos)),
+        ("last_dispo_stream", streams.last_dispo_stream, lambda t: dispos.last_agent(t.dispos, t.agents)),
+        ("dispo_stream_counts", streams.dispo_stream_counts, lambda t: dispos.dispo_type_counts(t.dispos)),
+    ):
+        case = tmp_path / name
+        feed = str(case / "feed")
+        os.makedirs(feed)
+        os.link(os.path.join(src, "agents.parquet"), os.path.join(feed, "agents.parquet"))
+        parts = split_table(spark, src, "dispos", str(case / "parts"), 4)
+        folder = os.path.join(feed, "dispos.parquet")
+        root = str(case / "state")
+        for i in range(2):
+            arrive(folder, parts[i], i)
+        job(spark, feed, root, max_files_per_trigger=1)
+        upto = streams.compact_stream(spark, root, name)
+        assert upto is not None
+        for i in range(2, 4):
+            arrive(folder, parts[i], i)
+        got = job(spark, feed, root, max_files_per_trigger=1)
+        assert rows(got) == rows(batch(Tables(spark, src)))
+        assert f"> {upto}" in got._jdf.queryExecution().executedPlan().toString()
