@@ -78,7 +78,11 @@ def dispo_type_counts(dispos: DataFrame) -> DataFrame:
 
 def last_agent(dispos: DataFrame, agents: DataFrame) -> DataFrame:
     """Per deal: newest non-admin dispo (NULL dates lose, ties to highest dispid) and its agent."""
-    cur = current_dispos(dispos, ("dealid", "userid", "dispo", "date"))
+    return last_agent_of_current(current_dispos(dispos, ("dealid", "userid", "dispo", "date")), agents)
+
+
+def last_agent_of_current(cur: DataFrame, agents: DataFrame) -> DataFrame:
+    """``last_agent`` over rows already reduced to one current version per dispid."""
     label = F.lower("dispo")
     kept = cur.where(label.isNotNull() & ~is_admin_dispo(label)).select(
         "dealid", "dispid", "userid", parse_ymd("date").alias("date")

@@ -9,17 +9,12 @@ Sinks are written with ``foreachBatch`` into one folder per micro-batch
 the sink idempotent without a transactional table format. A table's
 current content is the newest epoch's row per key.
 
-State is kept two ways:
-
-* per-key maxima (current stage of a file, latest export of an edge or of a
-  dispid, latest sync of a send) are JVM streaming aggregates; each
-  micro-batch appends only the keys whose value changed. Counts per deal
-  or per day are read off the per-dispid table, so a re-export that moves
-  a dispid to another label or day moves its count;
-* the last dispo of each deal keeps a per-deal candidate log: a small
-  per-dispid state (``applyInPandasWithState``) retracts a dispid's old
-  version (-1) and asserts its new one (+1), so each micro-batch writes only
-  its own rows and a correction to an older date is undone exactly.
+State is kept as per-key maxima in JVM streaming aggregates (current
+stage of a file, latest export of an edge or of a dispid, latest sync of a
+send); each micro-batch appends only the keys whose value changed. Per-deal
+and per-day results are read off the per-dispid table, so a re-export that
+moves a dispid to another label, day or date moves its count or its deal's
+latest dispo exactly, and no Python runs on the data path.
 """
 
 from __future__ import annotations
@@ -28,7 +23,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from leadflow.functions.classify import MILESTONES, dispo_contact_type, is_admin_dispo, map_stage, stage_label_map
@@ -38,7 +32,6 @@ from leadflow.operators.relational import count_pivot
 from leadflow.plans.graph import EDGE_KEY, dispo_edge_batch, is_read_flag
 from leadflow.sources.store import _fs, committed_step, is_committed, new_location, path_exists
 from leadflow.sources.tables import Tables, schema_of, table_path
-from leadflow.streaming.versions import VERSION_STATE, version_deltas
 
 EPOCH = "epoch"
 
@@ -247,26 +240,7 @@ def engagement_stream_state(spark: SparkSession, base_dir: str, root: str, max_f
 
 
 # ---------------------------------------------------------------------------
-# Per-dispid versions: current table and retractable deltas
-
-DELTA_SCHEMA = (
-    "dispid bigint, dealid bigint, userid bigint, dispo string, date string, sign int"
-)
-def dispo_version_deltas(dispo_rows: DataFrame) -> DataFrame:
-    """Per dispid, retract the previous current row and assert the new one (state per dispid)."""
-    rows = dispo_rows.select(
-        "dispid",
-        # Microseconds since the epoch of the zone-less export time, independent of the session zone.
-        F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', exported_at)").alias("exported_us"),
-        "dealid",
-        "userid",
-        "dispo",
-        "date",
-    )
-    return rows.groupBy("dispid").applyInPandasWithState(
-        version_deltas, DELTA_SCHEMA, VERSION_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
+# Per-dispid current versions
 
 DISPID_SCHEMA = (
     "dispid bigint, exported_at timestamp_ntz, dealid bigint, userid bigint, dispo string, date string"
@@ -326,40 +300,20 @@ def daily_dispo_volume(spark: SparkSession, base_dir: str, root: str, max_files_
 # Last non-admin dispo of each deal
 
 
-CANDIDATE_SCHEMA = "dealid bigint, dispid bigint, userid bigint, date date, n bigint"
-
-
 def last_dispo_stream(spark: SparkSession, base_dir: str, root: str, max_files_per_trigger=None) -> DataFrame:
     """Keep each deal's latest non-admin dispo and agent current as dispos arrive.
 
-    Each dispid's current version is kept in per-dispid state; when it
-    changes, the old version is retracted (-1) and the new one asserted
-    (+1). Non-admin versions are appended per micro-batch to a candidate
-    log, so a batch costs only its own rows. The current table is read off
-    that log: candidates with a positive net count, then the newest per
-    deal (NULL dates lose, ties to the highest dispid), which a corrected
-    or re-labelled re-export therefore moves exactly.
+    The stream keeps each dispid's current version in Spark's state store
+    and appends the changed ones per micro-batch. The deal's latest dispo is
+    taken over the current versions when the table is read, with the rules
+    of the batch job (admin labels out, NULL dates lose, ties to the highest
+    dispid), so a re-export that corrects a date to an older day, or turns
+    a dispo into an admin one, moves the answer exactly.
     """
-    agents = Tables(spark, base_dir).agents.select("userid", "fname", "lname")
-    deltas = dispo_version_deltas(read_stream(spark, base_dir, "dispos", max_files_per_trigger))
+    from leadflow.plans.dispos import last_agent_of_current
 
-    def sink(batch: DataFrame, epoch_id: int) -> None:
-        label = F.lower("dispo")
-        kept = batch.where(label.isNotNull() & ~is_admin_dispo(label)).select(
-            "dealid", "dispid", "userid", parse_ymd("date").alias("date"), "sign"
-        )
-        per = kept.groupBy("dealid", "dispid", "userid", "date").agg(F.sum("sign").cast("bigint").alias("n"))
-        write_epoch(per, f"{root}/candidates", epoch_id)
-
-    run_to_end(deltas, f"{root}/checkpoint", sink, output_mode="append")
-    log = read_log(spark, f"{root}/candidates", StructType.fromDDL(CANDIDATE_SCHEMA))
-    live = log.groupBy("dealid", "dispid", "userid", "date").agg(F.sum("n").alias("n")).where(F.col("n") > 0)
-    latest = top_per_key(live, "dealid", ["date", "dispid"], payload=["date", "userid", "dispid"])
-    return latest.join(agents, "userid", "left").select(
-        "dealid", "date", "userid", "dispid",
-        F.coalesce("fname", F.lit(PLACEHOLDER_NAME)).alias("agent_first"),
-        F.coalesce("lname", F.lit(PLACEHOLDER_NAME)).alias("agent_last"),
-    )
+    current = current_dispid_table(spark, base_dir, root, max_files_per_trigger)
+    return last_agent_of_current(current, Tables(spark, base_dir).agents)
 
 
 # ---------------------------------------------------------------------------
@@ -374,7 +328,7 @@ def compact_stream(spark: SparkSession, root: str, name: str) -> int | None:
         "engagement_stream_state": ("table", ["id"], ENGAGEMENT_SCHEMA, "latest"),
         "dispo_stream_counts": ("dispids", ["dispid"], DISPID_SCHEMA, "latest"),
         "daily_dispo_volume": ("dispids", ["dispid"], DISPID_SCHEMA, "latest"),
-        "last_dispo_stream": ("candidates", ["dealid", "dispid", "userid", "date"], CANDIDATE_SCHEMA, "sum"),
+        "last_dispo_stream": ("dispids", ["dispid"], DISPID_SCHEMA, "latest"),
     }
     folder, keys, ddl, mode = logs[name]
     return compact_log(spark, f"{root}/{folder}", keys, StructType.fromDDL(ddl), mode)
