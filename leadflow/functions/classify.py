@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from leadflow.functions.clean import _col, clean_campaign, contains_any, is_present
+from leadflow.functions.clean import _col, clean_campaign, contains_any
 
 Rules = Sequence[tuple[str, Sequence[str]]]
 
@@ -240,6 +240,6 @@ def map_stage(label: Column | str, mapping: Mapping[str, str]) -> Column:
 __all__ = [
     "ADMIN_DISPO_PATTERNS", "CONTACT_TYPE_RULES", "ROLE_RULES", "SALE_LABEL", "SENTIMENT_RULES",
     "STAGES", "TERMINAL_CODES", "brand", "classify", "dispo_contact_type", "dispo_role",
-    "dispo_sentiment", "is_admin_dispo", "is_present", "lead_medium", "lead_source",
+    "dispo_sentiment", "is_admin_dispo", "lead_medium", "lead_source",
     "map_stage", "stage_label_map",
 ]

@@ -26,10 +26,6 @@ from leadflow.sources.store import committed_step, new_location, write_parquet
 from leadflow.sources.tables import Tables
 
 EDGE_KEY = ["dealid", "type", "dispid"]
-TOUCH_COLUMNS = [
-    "touch_key", "dealid", "campaign_key", "type", "name", "send_id", "list_group", "date_sent",
-    "open_count",
-]
 
 
 # ---------------------------------------------------------------------------

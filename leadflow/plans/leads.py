@@ -30,7 +30,6 @@ from leadflow.functions.clean import (
     encode_id,
     first_token,
     flag_int,
-    is_blank,
     is_present,
     parse_fee,
     parse_ymd,

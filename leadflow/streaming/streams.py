@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from leadflow.functions.classify import MILESTONES, dispo_contact_type, is_admin_dispo, map_stage, stage_label_map
-from leadflow.functions.clean import PLACEHOLDER_NAME, parse_ymd
+from leadflow.functions.classify import MILESTONES, dispo_contact_type, map_stage, stage_label_map
+from leadflow.functions.clean import parse_ymd
 from leadflow.operators.core import top_per_key
 from leadflow.operators.relational import count_pivot
 from leadflow.plans.graph import EDGE_KEY, dispo_edge_batch, is_read_flag
