@@ -104,14 +104,12 @@ def latest_view(spark: SparkSession, root: str, keys, schema) -> DataFrame:
     return top_per_key(log, keys, [EPOCH], payload=payload).select(*[f.name for f in schema.fields])
 
 
-def compact_log(spark: SparkSession, root: str, keys, schema, mode: str = "latest") -> int | None:
+def compact_log(spark: SparkSession, root: str, keys, schema) -> int | None:
     """Fold the log under ``root`` into a committed base so later reads skip old epochs.
 
-    ``mode`` ``latest`` keeps each key's newest row; ``sum`` keeps each key's
-    net ``n`` (rows netting to zero are dropped). The base covers every epoch
-    present when the compaction starts; a stream may keep appending while it
-    runs. Nothing is deleted. Returns the epoch covered, or None for an
-    empty log.
+    The base keeps each key's newest row. It covers every epoch present when
+    the compaction starts; a stream may keep appending while it runs.
+    Nothing is deleted. Returns the epoch covered, or None for an empty log.
     """
     if not path_exists(spark, root):
         return None
@@ -119,16 +117,7 @@ def compact_log(spark: SparkSession, root: str, keys, schema, mode: str = "lates
     if upto is None:
         return None
     src = read_log(spark, root, schema).where(F.col(EPOCH) <= upto)
-    if mode == "latest":
-        rows = top_per_key(src, keys, [EPOCH])
-    elif mode == "sum":
-        rows = (
-            src.groupBy(*keys).agg(F.sum("n").cast("bigint").alias("n"))
-            .where(F.col("n") != 0)
-            .withColumn(EPOCH, F.lit(upto))
-        )
-    else:
-        raise ValueError(f"unknown compaction mode {mode!r}")
+    rows = top_per_key(src, keys, [EPOCH])
     committed_step(spark, f"{root}{BASE_SUFFIX}/upto={upto}", lambda: rows)
     return upto
 
@@ -323,15 +312,15 @@ def last_dispo_stream(spark: SparkSession, base_dir: str, root: str, max_files_p
 def compact_stream(spark: SparkSession, root: str, name: str) -> int | None:
     """Compact the table log of the stream ``name`` kept under ``root``."""
     logs = {
-        "current_stage_stream": ("table", ["pid"], CURRENT_STAGE_SCHEMA, "latest"),
-        "dispo_update_stream": ("table", EDGE_KEY, EDGE_SCHEMA, "latest"),
-        "engagement_stream_state": ("table", ["id"], ENGAGEMENT_SCHEMA, "latest"),
-        "dispo_stream_counts": ("dispids", ["dispid"], DISPID_SCHEMA, "latest"),
-        "daily_dispo_volume": ("dispids", ["dispid"], DISPID_SCHEMA, "latest"),
-        "last_dispo_stream": ("dispids", ["dispid"], DISPID_SCHEMA, "latest"),
+        "current_stage_stream": ("table", ["pid"], CURRENT_STAGE_SCHEMA),
+        "dispo_update_stream": ("table", EDGE_KEY, EDGE_SCHEMA),
+        "engagement_stream_state": ("table", ["id"], ENGAGEMENT_SCHEMA),
+        "dispo_stream_counts": ("dispids", ["dispid"], DISPID_SCHEMA),
+        "daily_dispo_volume": ("dispids", ["dispid"], DISPID_SCHEMA),
+        "last_dispo_stream": ("dispids", ["dispid"], DISPID_SCHEMA),
     }
-    folder, keys, ddl, mode = logs[name]
-    return compact_log(spark, f"{root}/{folder}", keys, StructType.fromDDL(ddl), mode)
+    folder, keys, ddl = logs[name]
+    return compact_log(spark, f"{root}/{folder}", keys, StructType.fromDDL(ddl))
 
 
 # ---------------------------------------------------------------------------
