@@ -268,17 +268,27 @@ def _touch_key(extra) -> F.Column:
     )
 
 
-def combine_touches(sms: DataFrame, mail: DataFrame, email: DataFrame, email_campaigns: DataFrame) -> DataFrame:
-    """One touch table from the three channel loads, keyed by ``touch_key``."""
-    null_s, null_l = F.lit(None).cast("string"), F.lit(None).cast("bigint")
-    s = sms.select(
-        _touch_key(F.lit("")).alias("touch_key"), "dealid", "campaign_key", F.lit("sms").alias("type"),
-        "name", null_l.alias("send_id"), null_s.alias("list_group"), "date_sent", null_l.alias("open_count"),
+def drop_touches(manifest: DataFrame, recipients: DataFrame, contacts: DataFrame) -> DataFrame:
+    """SMS and postal touches from one pass over the recipient files.
+
+    Both channels' drops are tagged onto the recipient rows in a single join
+    (the manifest is small and broadcast), so the recipient table, which
+    grows with every drop, is read and shuffled once.
+    """
+    sms = sms_drops(manifest).select(
+        "campaign_key", "type", "name", F.lit(None).cast("string").alias("list_group"), "date_sent", "Filename"
     )
-    m = mail.select(
-        _touch_key(F.col("list_group")).alias("touch_key"), "dealid", "campaign_key",
-        F.lit("mail").alias("type"), "name", null_l.alias("send_id"), "list_group", "date_sent",
-        null_l.alias("open_count"),
+    mail = mail_drops(manifest).select("campaign_key", "type", "name", "list_group", "date_sent", "Filename")
+    tagged = tag_recipients(sms.unionByName(mail), recipients, contacts)
+    return tagged.select("dealid", "campaign_key", "type", "name", "list_group", "date_sent").distinct()
+
+
+def combine_touches(drops: DataFrame, email: DataFrame, email_campaigns: DataFrame) -> DataFrame:
+    """One touch table from the drop touches and the email touches, keyed by ``touch_key``."""
+    null_s, null_l = F.lit(None).cast("string"), F.lit(None).cast("bigint")
+    d = drops.select(
+        _touch_key(F.col("list_group")).alias("touch_key"), "dealid", "campaign_key", "type", "name",
+        null_l.alias("send_id"), "list_group", "date_sent", null_l.alias("open_count"),
     )
     names = email_campaigns.select(
         F.concat(F.lit("email|"), F.col("id").cast("string")).alias("campaign_key"), "name"
@@ -288,16 +298,14 @@ def combine_touches(sms: DataFrame, mail: DataFrame, email: DataFrame, email_cam
         F.lit("email").alias("type"), "name", "send_id", null_s.alias("list_group"), "date_sent",
         "open_count",
     )
-    return s.unionByName(m).unionByName(e)
+    return d.unionByName(e)
 
 
 def touch_table(t: Tables) -> DataFrame:
     """The full touch table as one lazy plan (no intermediate commits)."""
-    contacts = t.deals.select("dealid")
-    _, sms = sms_campaign_load(t.drop_manifest, t.drop_recipients, contacts)
-    _, mail = mailer_load(t.drop_manifest, t.drop_recipients, contacts)
+    drops = drop_touches(t.drop_manifest, t.drop_recipients, t.deals.select("dealid"))
     email = engagement_update(t.email_sends, t.email_campaigns, t.deals)
-    return combine_touches(sms, mail, email, t.email_campaigns)
+    return combine_touches(drops, email, t.email_campaigns)
 
 
 def campaign_table(t: Tables) -> DataFrame:
@@ -321,11 +329,9 @@ def build_touch_table(spark: SparkSession, t: Tables, run_dir: str) -> DataFrame
     committed_step(spark, f"{run_dir}/campaigns", lambda: campaign_table(t))
 
     def touches() -> DataFrame:
-        known = contacts.select("dealid")
-        _, sms = sms_campaign_load(t.drop_manifest, t.drop_recipients, known)
-        _, mail = mailer_load(t.drop_manifest, t.drop_recipients, known)
+        drops = drop_touches(t.drop_manifest, t.drop_recipients, contacts.select("dealid"))
         email = engagement_update(t.email_sends, t.email_campaigns, t.deals)
-        return combine_touches(sms, mail, email, t.email_campaigns)
+        return combine_touches(drops, email, t.email_campaigns)
 
     return committed_step(spark, f"{run_dir}/touches", touches)
 

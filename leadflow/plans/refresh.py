@@ -45,11 +45,9 @@ def nightly_refresh(spark: SparkSession, base_dir: str, run_dir: str) -> DataFra
     step("campaigns", lambda: graph.campaign_table(t))
 
     def build_touches() -> DataFrame:
-        known = contacts.select("dealid")
-        _, sms = graph.sms_campaign_load(t.drop_manifest, t.drop_recipients, known)
-        _, mail = graph.mailer_load(t.drop_manifest, t.drop_recipients, known)
+        drops = graph.drop_touches(t.drop_manifest, t.drop_recipients, contacts.select("dealid"))
         email = graph.engagement_update(t.email_sends, t.email_campaigns, t.deals)
-        return graph.combine_touches(sms, mail, email, t.email_campaigns)
+        return graph.combine_touches(drops, email, t.email_campaigns)
 
     touches = step("touches", build_touches)
     agents_last = step("last_agent", lambda: dispos.last_agent(t.dispos, t.agents))
