@@ -235,3 +235,41 @@ SELECT c.userid, a.username, count(*) AS dispos,
 FROM c LEFT JOIN agents a ON a.userid = c.userid
 GROUP BY c.userid, a.username
 """
+
+
+# ---------------------------------------------------------------------------
+# Agent conversion (outcomes of the deals an agent worked last)
+
+
+def agent_conversion_rate(dispos: DataFrame, agents: DataFrame, deals: DataFrame) -> DataFrame:
+    """Per last agent and deal creation month: deals they worked last, how many sold, and the rate.
+
+    Ranks agents by the outcomes of the deals they hold rather than by dispo volume. Deals
+    whose creation date does not parse are left out.
+    """
+    from leadflow.functions.clean import is_present
+
+    last = last_agent(dispos, agents).select("dealid", "userid", "agent_first", "agent_last")
+    d = deals.select(
+        "dealid", F.trunc(parse_ymd("datecr"), "month").alias("month"), is_present("salesdate").alias("sold")
+    ).where(F.col("month").isNotNull())
+    per = last.join(d, "dealid").groupBy("userid", "agent_first", "agent_last", "month").agg(
+        F.count("*").alias("deals"), F.count_if("sold").alias("sold")
+    )
+    return per.withColumn("sale_rate", F.col("sold") / F.col("deals"))
+
+
+def run_agent_conversion_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return agent_conversion_rate(t.dispos, t.agents, t.deals)
+
+
+AGENT_CONVERSION_RATE_SQL = f"""
+WITH la AS ({LAST_AGENT_SQL})
+SELECT la.userid, la.agent_first, la.agent_last, date_trunc('month', {S.ymd('d.datecr')})::DATE AS month,
+  count(*) AS deals, count(*) FILTER (WHERE {S.present('d.salesdate')}) AS sold,
+  count(*) FILTER (WHERE {S.present('d.salesdate')}) / count(*) AS sale_rate
+FROM la JOIN deals d ON d.dealid = la.dealid
+WHERE {S.ymd('d.datecr')} IS NOT NULL
+GROUP BY 1, 2, 3, 4
+"""
