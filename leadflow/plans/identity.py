@@ -1,13 +1,10 @@
 """Identity clusters: deals that belong to one person.
 
 Two deals are linked when they share a cleaned email or phone; clusters
-are the connected components of that relation. The components are found
-with iterative minimum-label propagation over the bipartite deal / contact
-point graph, with pointer jumping (a deal adopts the label of its label)
-so long chains converge in a logarithmic number of rounds. Each round is
-two aggregates and two joins; the lineage is cut with a reliable
-checkpoint in the shared folder, and the only value brought back to the
-Spark driver per round is the number of labels that changed.
+are the connected components of that relation. Each contact point links its
+deals to the smallest of them, so a shared point gives as many links as it
+has deals, not one for every two. ``operators.components`` then joins the
+links up in a logarithmic number of rounds, however long the chains are.
 """
 
 from __future__ import annotations
@@ -16,11 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.functions.clean import clean_email, clean_phone, is_present
-from leadflow.sources.store import cut_lineage
+from leadflow.operators.components import connected_components
+from leadflow.sources.store import new_location, write_parquet
 from leadflow.sources.tables import Tables
 
-MAX_ROUNDS = 64
-
 
 def contact_point_edges(deals: DataFrame) -> DataFrame:
     """(dealid, point) pairs; emails and phones live in separate namespaces."""
@@ -36,39 +32,24 @@ def contact_point_edges(deals: DataFrame) -> DataFrame:
     )
 
 
-def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Smallest node id of each node's component: (dealid, label)."""
-    labels = nodes.select("dealid", F.col("dealid").alias("label"))
-    for _ in range(max_rounds):
-        point_min = edges.join(labels, "dealid").groupBy("point").agg(F.min("label").alias("plabel"))
-        via_points = edges.join(point_min, "point").groupBy("dealid").agg(F.min("plabel").alias("nlabel"))
-        stepped = labels.join(via_points, "dealid", "left").select(
-            "dealid", F.least("label", F.coalesce("nlabel", "label")).alias("label"), F.col("label").alias("old")
-        )
-        # Pointer jumping: take the label of the node named by the label.
-        parent = stepped.select(F.col("dealid").alias("label"), F.col("label").alias("grand"))
-        jumped = stepped.join(parent, "label", "left").select(
-            "dealid", F.least("label", F.coalesce("grand", "label")).alias("label"), "old"
-        )
-        jumped = cut_lineage(jumped)
-        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped.select("dealid", "label")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"identity clusters did not converge in {max_rounds} rounds")
-
-
 def contact_identity_clusters(deals: DataFrame) -> DataFrame:
     """Per deal: its cluster (smallest dealid), the cluster's size and its sold deals."""
-    nodes = deals.select("dealid", is_present("salesdate").alias("sold"))
-    labels = connected_labels(nodes.select("dealid"), contact_point_edges(deals))
-    tagged = labels.join(nodes, "dealid")
-    sizes = tagged.groupBy("label").agg(
-        F.count("*").alias("cluster_size"), F.count_if("sold").alias("sold_in_cluster")
+    folder = new_location(deals.sparkSession, "identity")
+    points = write_parquet(contact_point_edges(deals), f"{folder}/points")
+    shared = write_parquet(
+        points.groupBy("point").agg(F.min("dealid").alias("first"), F.count("*").alias("deals"))
+        .where("deals > 1").select("point", "first"),
+        f"{folder}/shared",
     )
-    return tagged.join(sizes, "label").select(
-        "dealid", F.col("label").alias("cluster_id"), "cluster_size", "sold_in_cluster"
+    labels = connected_components(points.join(shared, "point"), "dealid", "first")
+    tagged = deals.select("dealid", is_present("salesdate").alias("sold")).join(
+        labels.withColumnRenamed("node", "dealid"), "dealid", "left"
+    ).withColumn("cluster_id", F.coalesce("component", "dealid"))
+    tagged = write_parquet(tagged, f"{folder}/tagged")
+    sizes = tagged.groupBy("cluster_id").agg(
+        F.count("*").alias("cluster_size"), F.count_if("sold").alias("sold_in_cluster")
     )
+    return tagged.join(sizes, "cluster_id").select("dealid", "cluster_id", "cluster_size", "sold_in_cluster")
 
 
 def run_contact_identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
