@@ -179,6 +179,19 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
 
 
+def keep_good(docs: DataFrame, model: QualityModel, least: float = 0.5) -> DataFrame:
+    """The rows whose text scores ``least`` or more, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    text = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            good = shared.value.probabilities(_pooled(batch.column(text), shared.value.vectors)) >= least
+            yield batch.filter(pa.array(good))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def held_out() -> Column:
     """A third of all documents, by ``doc_id``, whose labels are never learned."""
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
