@@ -11,11 +11,15 @@ one in 35, and each stands for the run of strings that picked it.
    of the range key, so a passage that fills a third of the corpus is spread
    over many buckets. Equal neighbours are copies.
 2. Where suffixes share the leading token but not the whole run, some strings
-   of the run may still be equal. These runs are the borders of copies. Their
-   strings are written out one by one, range-partitioned and sorted again, and
-   compared with their neighbours and across the borders of buckets.
-
-Strings are compared by 128 bits of hash.
+   of the run may still be equal: these are the borders of copies, such as
+   edits. Their runs are cut into cells of ``CELL`` strings at fixed distances
+   from the anchor, and the cells are sorted in the same way by the bytes that
+   all their strings share.
+3. Only cells that share these bytes but differ around them are left. Their
+   strings are sorted one by one, and compared with their neighbours and across
+   the borders of buckets.
+
+Runs are compared by 128 bits of hash, single strings by 64 bits and their outer bytes.
 """
 
 from __future__ import annotations
@@ -32,8 +36,10 @@ from leadflow.llm.blocks import BASE, mix, text_blocks
 from leadflow.llm.marks import hits, marked
 from leadflow.sources.store import new_location, write_parquet
 
-WINDOW, TOKEN = 100, 32
+WINDOW, TOKEN, CELL = 100, 32, 8
 SEGMENT = 1 << 19
+RUN = "doc_id long, start long, count int, ahead int"
+EDGES = "place int, before long, after long"
 _PLACE = np.uint64((1 << 24) - 1)
 _ODD = np.cumprod(np.full(32, BASE)) | np.uint64(1)
 
@@ -47,16 +53,19 @@ def _eights(data: np.ndarray) -> np.ndarray:
     return mix(x[: len(data)])
 
 
-def _windows(eights: np.ndarray, at: np.ndarray, seed: int) -> np.ndarray:
-    """Hash of the ``WINDOW`` bytes from each of the positions ``at``."""
+def _spans(eights: np.ndarray, at: np.ndarray, seed: int = 0, size: int = WINDOW) -> np.ndarray:
+    """Hash of the ``size`` bytes from each of the positions ``at``."""
     total = np.zeros(len(at), np.uint64)
-    for number, step in enumerate([*range(0, WINDOW - 8, 8), WINDOW - 8]):
+    for number, step in enumerate([*range(0, size - 8, 8), size - 8]):
         total += eights[at + step] * _ODD[number + 14 * seed]
     return mix(total)
 
 
 def anchored_runs(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """``(row, start, count, token, rest)``: runs of ``count`` strings from ``start`` on that picked one anchor."""
+    """``(row, start, count, ahead, token, rest)`` of all runs.
+
+    A run holds the ``count`` strings from ``start`` on that picked one anchor, ``ahead`` bytes after ``start``.
+    """
     for low in range(0, max(0, len(data) - WINDOW + 1), SEGMENT):
         part = data[low : low + SEGMENT + WINDOW - 1]
         starts = len(part) - WINDOW + 1
@@ -80,28 +89,28 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.nd
         real = anchor[first] >= 0
         first, count = first[real], count[real]
         row = np.searchsorted(offsets, first + low, "right") - 1
-        rest = mix(_windows(eights, first, 0) * BASE + _windows(eights, first + count - 1, 1) + count.astype(np.uint64))
-        yield row, first + low - offsets[row], count, token[anchor[first]], rest
+        rest = mix(_spans(eights, first, 0) * BASE + _spans(eights, first + count - 1, 1) + count.astype(np.uint64))
+        yield row, first + low - offsets[row], count, anchor[first] - first, token[anchor[first]], rest
 
 
 def _suffixes(docs: DataFrame) -> DataFrame:
-    names = ["token", "rest", "doc_id", "start", "count"]
+    names = ["token", "rest", "doc_id", "start", "count", "ahead"]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for low, _, data, offsets in text_blocks(batch.column(1)):
-                for row, start, count, token, rest in anchored_runs(data, offsets):
+                for row, start, count, ahead, token, rest in anchored_runs(data, offsets):
                     yield pa.RecordBatch.from_arrays([
                         pa.array(token.view(np.int64)), pa.array(rest.view(np.int64)), pa.array(ids[low + row]),
-                        pa.array(start), pa.array(count.astype(np.int32)),
+                        pa.array(start), pa.array(count.astype(np.int32)), pa.array(ahead.astype(np.int32)),
                     ], names)
 
-    return docs.select("doc_id", "text").mapInArrow(find, "token long, rest long, doc_id long, start long, count int")
+    return docs.select("doc_id", "text").mapInArrow(find, f"token long, rest long, {RUN}")
 
 
 def _compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of sorted suffixes: copies of the run before (``copy``), and first runs that share only their leading token."""
+    """Of rows sorted by token and rest: copies of the row before (``copy``), and first rows that share only their token."""
     before = None
     for batch in batches:
         if not len(batch):
@@ -119,7 +128,7 @@ def _compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         before = token[-1], rest[-1]
         kept = copy | mixed[group]
         yield pa.RecordBatch.from_arrays(
-            [*(batch.column(i) for i in (2, 3, 4)), pa.array(copy)], ["doc_id", "start", "count", "copy"]
+            [batch.column(0), *batch.columns[2:], pa.array(copy)], ["token", *batch.schema.names[2:], "copy"]
         ).filter(pa.array(kept))
 
 
@@ -147,9 +156,10 @@ def _compare_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield rows("last", before)
 
 
-def _border_strings(docs: DataFrame, runs: DataFrame) -> DataFrame:
-    """``(a, b, doc_id, start)`` for every single string of the given runs."""
+def _border_cells(docs: DataFrame, runs: DataFrame) -> DataFrame:
+    """The given runs in cells: the hash of the bytes that a cell's strings share, its place and the bytes around."""
     wanted = marked(runs, F.xxhash64("doc_id"))
+    names = ["token", "rest", "doc_id", "start", "count", "place", "before", "after"]
 
     def only_wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -159,36 +169,79 @@ def _border_strings(docs: DataFrame, runs: DataFrame) -> DataFrame:
         for batch in batches:
             for i in range(len(batch)):
                 data = np.frombuffer(batch.column(1)[i].as_buffer(), np.uint8)
-                spans = batch.column(2)[i].values
-                start, count = spans.field("start").to_numpy(), spans.field("count").to_numpy()
-                at = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+                runs = batch.column(2)[i].values
+                start, count, ahead = (runs.field(x).to_numpy().astype(np.int64) for x in ("start", "count", "ahead"))
+                cells = ahead // CELL - (ahead - count + 1) // CELL + 1
+                own = np.repeat(np.arange(len(start)), cells)
+                number = (ahead // CELL)[own] - np.arange(len(own)) + np.repeat(np.cumsum(cells) - cells, cells)
+                # All strings of a cell hold the bytes from core on.
+                core = (start + ahead)[own] - CELL * number
+                first = np.maximum(start[own], core - CELL + 1)
+                last = np.minimum((start + count)[own] - 1, core)
                 for low in range(0, len(data), SEGMENT):
-                    some = at[(at >= low) & (at < low + SEGMENT)]
-                    if len(some):
-                        eights = _eights(data[low : low + SEGMENT + WINDOW])
-                        yield pa.RecordBatch.from_arrays([
-                            *(pa.array(_windows(eights, some - low, seed).view(np.int64)) for seed in (0, 1)),
-                            pa.array(np.full(len(some), batch.column(0)[i].as_py())), pa.array(some),
-                        ], ["a", "b", "doc_id", "start"])
-
-    spans = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
+                    some = np.flatnonzero((core >= low) & (core < low + SEGMENT))
+                    if not len(some):
+                        continue
+                    at = core[some]
+                    shared = _spans(_eights(data[low : low + SEGMENT + WINDOW]), at - low, 0, WINDOW - CELL + 1)
+                    padded = np.concatenate([np.zeros(CELL, np.uint8), data[max(0, low - CELL) : low + SEGMENT + 2 * WINDOW], np.zeros(CELL, np.uint8)])
+                    shift = CELL - max(0, low - CELL)
+                    before, after = (
+                        sum((padded[edge + shift + x].astype(np.uint64) << np.uint64(8 * x) for x in range(CELL - 1)), np.uint64(0))
+                        for edge in (at - CELL + 1, at + WINDOW - CELL + 1)
+                    )
+                    place, size = first[some] - at + CELL - 1, last[some] - first[some] + 1
+                    rest = mix(mix(before * BASE + after) + (place * 16 + size).astype(np.uint64))
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(shared.view(np.int64)), pa.array(rest.view(np.int64)),
+                        pa.array(np.full(len(some), batch.column(0)[i].as_py())), pa.array(first[some]),
+                        pa.array(size.astype(np.int32)), pa.array(place.astype(np.int32)),
+                        pa.array(before.view(np.int64)), pa.array(after.view(np.int64)),
+                    ], names)
+
+    grouped = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count", "ahead")).alias("runs"))
     texts = docs.select("doc_id", "text", F.xxhash64("doc_id")).mapInArrow(only_wanted, "doc_id long, text string")
-    return texts.join(spans, "doc_id").select("doc_id", "text", "spans").mapInArrow(cut, "a long, b long, doc_id long, start long")
+    return texts.join(grouped, "doc_id").select("doc_id", "text", "runs").mapInArrow(
+        cut, f"token long, rest long, doc_id long, start long, count int, {EDGES}"
+    )
+
+
+def _single_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(a, b, doc_id, start)`` of each string of a cell: the hash of the shared bytes, and the others as they are."""
+    for batch in batches:
+        token, doc, start, count, place, before, after = (x.to_numpy() for x in batch.columns)
+        own = np.repeat(np.arange(len(count)), count)
+        step = np.arange(len(own)) - np.repeat(np.cumsum(count) - count, count)
+        at = (place[own] + step).astype(np.uint64)
+        left = before.view(np.uint64)[own] >> (np.uint64(8) * at)
+        right = after.view(np.uint64)[own] & ((np.uint64(1) << (np.uint64(8) * at)) - np.uint64(1))
+        outer = left | right << (np.uint64(8) * (np.uint64(CELL - 1) - at)) | at << np.uint64(56)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(x) for x in (token[own], outer.view(np.int64), doc[own], start[own] + step)], ["a", "b", "doc_id", "start"]
+        )
+
+
+def _sorted(rows: DataFrame, *order: str) -> DataFrame:
+    """Range-partition by splitters that Spark samples, and sort each bucket."""
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``(doc_id, start, count)``: runs of ``count`` strings, from byte ``start`` on, that all start earlier too."""
     folder = new_location(docs.sparkSession, "repeated-spans")
     order = ["token", "rest", "doc_id", "start"]
-    compared = write_parquet(
-        _suffixes(docs).repartitionByRange(*order).sortWithinPartitions(*order)
-        .mapInArrow(_compare_runs, "doc_id long, start long, count int, copy boolean"),
+    runs = write_parquet(
+        _sorted(_suffixes(docs), *order).mapInArrow(_compare_runs, f"token long, {RUN}, copy boolean").drop("token"),
         f"{folder}/runs",
     )
-    strings = write_parquet(_border_strings(docs, compared.where("not copy")), f"{folder}/strings")
-    order = ["a", "b", "doc_id", "start"]
+    cells = write_parquet(
+        _sorted(_border_cells(docs, runs.where("not copy")), *order)
+        .mapInArrow(_compare_runs, f"token long, doc_id long, start long, count int, {EDGES}, copy boolean"),
+        f"{folder}/cells",
+    )
+    strings = cells.where("not copy").drop("copy").mapInArrow(_single_strings, "a long, b long, doc_id long, start long")
     singles = write_parquet(
-        strings.repartitionByRange(*order).sortWithinPartitions(*order)
+        _sorted(strings, "a", "b", "doc_id", "start")
         .mapInArrow(_compare_strings, "kind string, bucket int, a long, b long, doc_id long, start long"),
         f"{folder}/singles",
     )
@@ -196,7 +249,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     ends = singles.where("kind = 'last'").groupBy("a", "b").agg(F.min("bucket").alias("earlier"))
     across = singles.where("kind = 'first'").join(ends, ["a", "b"]).where("earlier < bucket")
     copies = singles.where("kind = 'copy'").select("doc_id", "start").union(across.select("doc_id", "start"))
-    return compared.where("copy").select("doc_id", "start", "count").union(copies.withColumn("count", F.lit(1)))
+    whole = [x.where("copy").select("doc_id", "start", "count") for x in (runs, cells)]
+    return whole[0].union(whole[1]).union(copies.withColumn("count", F.lit(1)))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -207,7 +261,19 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     the given texts, not on what is left of them. Null texts count as empty;
     shorter texts stay whole. ``doc_id`` must be unique and not null.
     """
-    spans = repeated_spans(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
+    spans = write_parquet(
+        repeated_spans(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("spans")),
+        new_location(docs.sparkSession, "spans-by-document"),
+    )
+    repeating = marked(spans, F.xxhash64("doc_id"))
+
+    def only(wanted: bool) -> DataFrame:
+        """Documents that may have spans, or those that have none; only the former need a join."""
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.select([0, 1]).filter(pa.array(hits(repeating.value, batch.column(2).to_numpy()) == wanted))
+
+        return docs.select("doc_id", "text", F.xxhash64("doc_id")).mapInArrow(keep, "doc_id long, text string")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -228,7 +294,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             if out:
                 yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return docs.select("doc_id", "text").join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
+    none = only(False).withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    return only(True).join(spans, "doc_id", "left").select("doc_id", "text", "spans").union(none).mapInArrow(
         remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
 
