@@ -1,12 +1,14 @@
 """Streams fed in several files, stopped and resumed, converge to the batch answers."""
 
 import os
+import shutil
 
 from pyspark.sql import functions as F
 
 from leadflow.plans import dispos, graph
 from leadflow.sources.tables import Tables
 from leadflow.streaming import streams
+from oracle import diff
 
 
 def rows(df):
@@ -26,7 +28,7 @@ def arrive(folder, part_dir, index):
     os.makedirs(folder, exist_ok=True)
     for f in sorted(os.listdir(part_dir)):
         if f.endswith(".parquet"):
-            os.link(os.path.join(part_dir, f), os.path.join(folder, f"{index:03d}-{f}"))
+            shutil.copyfile(os.path.join(part_dir, f), os.path.join(folder, f"{index:03d}-{f}"))
 
 
 def run_in_two_sessions(spark, tmp_path, name, job, agents=False):
@@ -35,7 +37,7 @@ def run_in_two_sessions(spark, tmp_path, name, job, agents=False):
     feed = str(tmp_path / "feed")
     os.makedirs(feed)
     if agents:
-        os.link(os.path.join(src, "agents.parquet"), os.path.join(feed, "agents.parquet"))
+        shutil.copyfile(os.path.join(src, "agents.parquet"), os.path.join(feed, "agents.parquet"))
     parts = split_table(spark, src, name, str(tmp_path / "parts"), 4)
     folder = os.path.join(feed, f"{name}.parquet")
     root = str(tmp_path / "state")
@@ -71,16 +73,14 @@ def test_engagement_resume(spark, tmp_path):
     assert rows(got.select("id", "synced_at")) == rows(latest)
 
 
-def test_daily_volume_and_stage_resume(spark, tmp_path):
-    _, got = run_in_two_sessions(spark, tmp_path, "dispos", streams.daily_dispo_volume)
-    whole = streams.daily_dispo_volume(spark, os.environ["TEST_DATA_DIR"] + "/sf0.001", str(tmp_path / "one"))
-    assert rows(got) == rows(whole)
+def test_daily_volume_resume(spark, tmp_path):
+    src, got = run_in_two_sessions(spark, tmp_path, "dispos", streams.daily_dispo_volume)
+    assert diff(got, streams.DAILY_DISPO_VOLUME_SQL, src) == ""
 
 
 def test_current_stage_resume(spark, tmp_path):
-    _, got = run_in_two_sessions(spark, tmp_path, "stage_log", streams.current_stage_stream)
-    whole = streams.current_stage_stream(spark, os.environ["TEST_DATA_DIR"] + "/sf0.001", str(tmp_path / "one"))
-    assert rows(got) == rows(whole)
+    src, got = run_in_two_sessions(spark, tmp_path, "stage_log", streams.current_stage_stream)
+    assert diff(got, streams.CURRENT_STAGE_SQL, src) == ""
 
 
 def test_compacted_logs_give_the_same_tables(spark, tmp_path):
@@ -94,7 +94,7 @@ def test_compacted_logs_give_the_same_tables(spark, tmp_path):
         case = tmp_path / name
         feed = str(case / "feed")
         os.makedirs(feed)
-        os.link(os.path.join(src, "agents.parquet"), os.path.join(feed, "agents.parquet"))
+        shutil.copyfile(os.path.join(src, "agents.parquet"), os.path.join(feed, "agents.parquet"))
         parts = split_table(spark, src, "dispos", str(case / "parts"), 4)
         folder = os.path.join(feed, "dispos.parquet")
         root = str(case / "state")
