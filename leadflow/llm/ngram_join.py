@@ -34,12 +34,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.llm.blocks import LOWER, SPACED, distinct_in_rows, lists, mix, runs, shingles, span_hashes, text_blocks
+from leadflow.llm.marks import hits, marked
 from leadflow.operators.components import connected_components
 from leadflow.sources.store import new_location, write_parquet
 
 COUNTER_BITS = 18
-SKETCH_WORDS = 8
-LEADERS = 3
+#: 64-bit words of the sketch that candidates are found with, and of the one that long texts need.
+SKETCH_WORDS, WIDE_WORDS = 8, 128
+#: An n-gram's leaders depend on one of LOTS lots it draws, so a document of many n-grams meets a bounded number.
+LEADERS, LOTS = 2, 16
 
 
 def _sets(column: pa.Array, size: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -68,6 +71,14 @@ def ngram_frequencies(docs: DataFrame, size: int) -> np.ndarray:
     return frequencies
 
 
+def _sketches(hashes: np.ndarray, rows: np.ndarray, many: int, words: int) -> pa.ListArray:
+    """Parity sketch of each set: every n-gram flips one of ``64 * words`` bits."""
+    bit = (mix(hashes) >> np.uint64(32)) % np.uint64(64 * words)
+    sketch = np.zeros(many * words, np.uint64)
+    np.bitwise_xor.at(sketch, rows * words + (bit >> np.uint64(6)).astype(np.int64), np.uint64(1) << (bit & np.uint64(63)))
+    return lists(sketch.view(np.int64), np.full(many, words))
+
+
 def ngram_signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Per document: the size of its set, two hashes and a parity sketch of the set, and its prefix.
 
@@ -84,12 +95,6 @@ def ngram_signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 sums = [np.zeros(many, np.uint64), np.zeros(many, np.uint64)]
                 for total, part in zip(sums, (hashes, mix(hashes * np.uint64(3))), strict=True):
                     np.add.at(total, rows, part)
-                bit = (mix(hashes) >> np.uint64(32)) % np.uint64(64 * SKETCH_WORDS)
-                sketch = np.zeros(many * SKETCH_WORDS, np.uint64)
-                np.bitwise_xor.at(
-                    sketch, rows * SKETCH_WORDS + (bit >> np.uint64(6)).astype(np.int64),
-                    np.uint64(1) << (bit & np.uint64(63)),
-                )
                 seen = order.value[(hashes >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]
                 rare_first = np.lexsort((hashes, seen, rows))
                 place = np.arange(len(rows)) - (np.cumsum(n) - n)[rows]
@@ -98,7 +103,7 @@ def ngram_signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(low, many), pa.array(n),
                     *(pa.array(x.view(np.int64)) for x in sums),
-                    lists(sketch.view(np.int64), np.full(many, SKETCH_WORDS)), lists(prefix.view(np.int64), kept),
+                    _sketches(hashes, rows, many, SKETCH_WORDS), lists(prefix.view(np.int64), kept),
                 ], names)
 
     return docs.select("doc_id", "text").mapInArrow(
@@ -106,10 +111,15 @@ def ngram_signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
     )
 
 
+def _least_shared(percent: int) -> Column:
+    """How many n-grams linked sets of ``a.n`` and ``b.n`` share at least."""
+    return F.expr(f"({percent} * (a.n + b.n) + {99 + percent}) div {100 + percent}")
+
+
 def _may_link(percent: int) -> Column:
     """Length, positional and suffix filter of a candidate pair with columns ``a`` and ``b``."""
     n_a, n_b = F.col("a.n"), F.col("b.n")
-    shared = F.expr(f"({percent} * (a.n + b.n) + {99 + percent}) div {100 + percent}")
+    shared = _least_shared(percent)
     around = F.least("a.place", "b.place") + 1 + F.least(n_a - F.col("a.place"), n_b - F.col("b.place")) - 1
     differing = sum((
         F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(SKETCH_WORDS)
@@ -130,24 +140,56 @@ def _pairs(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs whose whole sets are similar enough."""
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs whose whole sets are similar enough.
+
+    A wide sketch of both sets first drops the pairs of long texts that the
+    small one let pass, so that texts are sent for little but true links.
+    """
+    spark = docs.sparkSession
+    paired = marked(pairs.select(F.explode(F.array("low", "high")).alias("id")), F.xxhash64("id"))
+
+    def only_paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.select([0, 1]).filter(pa.array(hits(paired.value, batch.column(2).to_numpy())))
             for low, high, hashes, rows in _sets(batch.column(1), size):
-                sets = lists(hashes.view(np.int64), np.bincount(rows, minlength=high - low))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(low, high - low), sets], ["id", "grams"])
+                yield pa.RecordBatch.from_arrays([
+                    *(x.slice(low, high - low) for x in batch.columns), pa.array(np.bincount(rows, minlength=high - low)),
+                    _sketches(hashes, rows, high - low, WIDE_WORDS),
+                ], ["id", "text", "n", "wide"])
 
-    ids = pairs.select(F.explode(F.array("low", "high")).alias("doc_id")).distinct()
-    sets = write_parquet(
-        docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").mapInArrow(whole, "id long, grams array<long>"),
-        new_location(docs.sparkSession, "ngram-sets"),
+    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            linked = np.zeros(len(batch), bool)
+            left, right = (
+                ((low + row, part) for low, high, hashes, rows in _sets(batch.column(side), size)
+                 for row, part in enumerate(np.split(hashes, np.searchsorted(rows, np.arange(1, high - low)))))
+                for side in (2, 3)
+            )
+            for (row, x), (_, y) in zip(left, right, strict=True):
+                shared = len(np.intersect1d(x, y, assume_unique=True))
+                linked[row] = shared * 100 >= (len(x) + len(y) - shared) * percent
+            yield batch.select([0, 1]).filter(pa.array(linked))
+
+    texts = write_parquet(
+        docs.select(F.col("doc_id").alias("id"), "text", F.xxhash64("doc_id")).mapInArrow(
+            only_paired, "id long, text string, n long, wide array<long>"
+        ),
+        new_location(spark, "paired-texts"),
     )
-    both = (
-        pairs.join(sets.select(F.col("id").alias("low"), F.col("grams").alias("x")), "low")
-        .join(sets.select(F.col("id").alias("high"), F.col("grams").alias("y")), "high")
+    differing = F.aggregate(
+        F.zip_with("a.wide", "b.wide", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x
+    )
+    likely = write_parquet(
+        pairs.join(texts.select(F.col("id").alias("low"), F.struct("n", "wide").alias("a")), "low")
+        .join(texts.select(F.col("id").alias("high"), F.struct("n", "wide").alias("b")), "high")
+        .where(differing <= F.expr("a.n + b.n") - 2 * _least_shared(percent)).select("low", "high"),
+        new_location(spark, "likely-pairs"),
+    )
+    return (
+        likely.join(texts.select(F.col("id").alias("low"), F.col("text").alias("x")), "low")
+        .join(texts.select(F.col("id").alias("high"), F.col("text").alias("y")), "high")
+        .select("low", "high", "x", "y").mapInArrow(similar, "low long, high long")
     )
-    shared = F.size(F.array_intersect("x", "y"))
-    return both.where(shared * 100 >= (F.size("x") + F.size("y") - shared) * percent).select("low", "high")
 
 
 def ngram_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -188,7 +230,7 @@ def ngram_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     fields = F.struct("id", "n", "place", "sketch", "component")
     leaders = write_parquet(
         postings.groupBy("gram").agg(*[
-            F.min(F.struct(F.xxhash64("gram", "id", F.lit(seed)).alias("lot"), fields.alias("row"))).alias(f"l{seed}")
+            F.min(F.struct(F.xxhash64(F.pmod("gram", F.lit(LOTS)), "id", F.lit(seed)).alias("lot"), fields.alias("row"))).alias(f"l{seed}")
             for seed in range(LEADERS)
         ]).select("gram", F.explode(F.array_distinct(F.array(*[f"l{seed}.row" for seed in range(LEADERS)]))).alias("row"))
         .select("gram", "row.*"),
