@@ -245,11 +245,12 @@ def agent_conversion_rate(dispos: DataFrame, agents: DataFrame, deals: DataFrame
     """Per last agent and deal creation month: deals they worked last, how many sold, and the rate.
 
     Ranks agents by the outcomes of the deals they hold rather than by dispo volume. Deals
-    whose creation date does not parse are left out.
+    whose creation date does not parse are left out, and so are those last worked by the
+    automated user or by nobody known.
     """
     from leadflow.functions.clean import is_present
 
-    last = last_agent(dispos, agents).select("dealid", "userid", "agent_first", "agent_last")
+    last = last_agent(dispos, agents).select("dealid", "userid", "agent_first", "agent_last").where("userid <> 1")
     d = deals.select(
         "dealid", F.trunc(parse_ymd("datecr"), "month").alias("month"), is_present("salesdate").alias("sold")
     ).where(F.col("month").isNotNull())
@@ -270,6 +271,6 @@ SELECT la.userid, la.agent_first, la.agent_last, date_trunc('month', {S.ymd('d.d
   count(*) AS deals, count(*) FILTER (WHERE {S.present('d.salesdate')}) AS sold,
   count(*) FILTER (WHERE {S.present('d.salesdate')}) / count(*) AS sale_rate
 FROM la JOIN deals d ON d.dealid = la.dealid
-WHERE {S.ymd('d.datecr')} IS NOT NULL
+WHERE {S.ymd('d.datecr')} IS NOT NULL AND la.userid <> 1
 GROUP BY 1, 2, 3, 4
 """

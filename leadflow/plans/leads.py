@@ -36,6 +36,7 @@ from leadflow.functions.clean import (
     rest_after_first_token,
 )
 from leadflow.operators.relational import activity_count
+from leadflow.sources.files import read_csv, write_csv
 from leadflow.sources.store import new_location, write_parquet
 from leadflow.sources.tables import Tables
 
@@ -285,14 +286,8 @@ def write_csv_table(df: DataFrame, path: str) -> DataFrame:
     NULL is written as an empty field and the empty string as ``""``, so
     both survive the round trip.
     """
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
-    return (
-        df.sparkSession.read.schema(df.schema)
-        .option("header", True)
-        .option("escape", '"')
-        .option("multiLine", True)
-        .csv(path)
-    )
+    write_csv(df, path)
+    return read_csv(df.sparkSession, path, df.schema)
 
 
 def run_marketing_leads(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -454,24 +449,25 @@ FROM deals WHERE {S.ymd('datecr')} > {S.ymd('dateASAP')}
 def lead_response_time(deals: DataFrame, dispos: DataFrame) -> DataFrame:
     """Per creation month and decided source: leads, leads reached, days to first contact.
 
-    A lead is reached by its earliest dated dispo (current rows only) whose
-    contact type is Contacted; ``avg_days`` and ``max_days`` measure the
-    days from creation to that dispo over reached leads.
+    A lead is reached by its earliest dispo (current rows only) on or after its
+    creation day whose contact type is Contacted; ``avg_days`` and ``max_days``
+    measure the days from creation to that dispo over reached leads.
     """
     from leadflow.functions.classify import dispo_contact_type
     from leadflow.plans.dispos import current_dispos
 
     cur = current_dispos(dispos, ("dealid", "dispo", "date"))
-    reached = (
+    contacts = (
         cur.where(dispo_contact_type(F.lower("dispo")) == "Contacted")
-        .select("dealid", parse_ymd("date").alias("d"))
-        .where(F.col("d").isNotNull())
-        .groupBy("dealid")
-        .agg(F.min("d").alias("first_contact"))
+        .select("dealid", parse_ymd("date").alias("d")).where(F.col("d").isNotNull()).distinct()
     )
     d = with_source(deals).select(
         "dealid", "source", parse_ymd("datecr").alias("datecr")
     ).where(F.col("datecr").isNotNull())
+    reached = (
+        contacts.join(d.select("dealid", "datecr"), "dealid").where(F.col("d") >= F.col("datecr"))
+        .groupBy("dealid").agg(F.min("d").alias("first_contact"))
+    )
     j = d.join(reached, "dealid", "left").withColumn("days", F.datediff("first_contact", "datecr"))
     return j.groupBy(F.trunc("datecr", "month").alias("month"), "source").agg(
         F.count("*").alias("leads"),
@@ -492,9 +488,9 @@ def _response_sql() -> str:
     t = S.classify("lower(dispo)", CONTACT_TYPE_RULES, CONTACT_TYPE_DEFAULT)
     return f"""
 WITH c AS (SELECT * FROM dispos QUALIFY row_number() OVER (PARTITION BY dispid ORDER BY exported_at DESC) = 1),
-r AS (SELECT dealid, min({S.ymd('date')}) AS first_contact FROM c
-      WHERE {t} = 'Contacted' AND {S.ymd('date')} IS NOT NULL GROUP BY dealid),
-d AS (SELECT dealid, {_SOURCE} AS source, {S.ymd('datecr')} AS datecr FROM deals WHERE {S.ymd('datecr')} IS NOT NULL)
+d AS (SELECT dealid, {_SOURCE} AS source, {S.ymd('datecr')} AS datecr FROM deals WHERE {S.ymd('datecr')} IS NOT NULL),
+r AS (SELECT c.dealid, min({S.ymd('c.date')}) AS first_contact FROM c JOIN d USING (dealid)
+      WHERE {t} = 'Contacted' AND {S.ymd('c.date')} >= d.datecr GROUP BY c.dealid)
 SELECT date_trunc('month', d.datecr)::DATE AS month, source, count(*) AS leads, count(r.first_contact) AS reached,
   avg(datediff('day', d.datecr, r.first_contact)) AS avg_days, max(datediff('day', d.datecr, r.first_contact))::INT AS max_days
 FROM d LEFT JOIN r USING (dealid) GROUP BY 1, 2

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.plans import attribution, audiences, dispos, graph, leads, propensity, reports, stages
+from leadflow.sources.files import read_csv
 from leadflow.sources.store import committed_step, is_committed, new_location
 from leadflow.sources.tables import Tables
 
@@ -61,9 +62,7 @@ def nightly_refresh(spark: SparkSession, base_dir: str, run_dir: str) -> DataFra
     export_path = f"{run_dir}/stage_report_export"
     if not is_committed(spark, export_path):
         stages.export_report(report.select(*stages.REPORT_CONTRACT.fieldNames()), export_path)
-    exported = (
-        spark.read.schema(stages.REPORT_CONTRACT).option("escape", '"').option("multiLine", True).csv(export_path)
-    )
+    exported = read_csv(spark, export_path, stages.REPORT_CONTRACT, header=False)
     step("conversion_window", lambda: reports.conversion_window(touches, edges, t.email_campaigns))
     step("last_message", lambda: reports.last_message(contacts, touches))
     step("campaign_reach_summary", lambda: reports.campaign_reach_summary(contacts, touches))

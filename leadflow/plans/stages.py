@@ -24,6 +24,7 @@ from leadflow.functions.classify import MILESTONES, STAGES, TRANSFER_STAGE, map_
 from leadflow.functions.clean import parse_ymd, title_case
 from leadflow.operators.core import sequence_within_key
 from leadflow.operators.relational import row_total, sum_pivot
+from leadflow.sources.files import read_csv, write_csv
 from leadflow.sources.store import new_location, write_parquet
 from leadflow.sources.tables import Tables
 
@@ -195,23 +196,8 @@ def export_report(df: DataFrame, path: str, contract: StructType = REPORT_CONTRA
     back with the contract schema.
     """
     check_contract(df, contract)
-    (
-        df.write.mode("overwrite")
-        .option("header", False)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("dateFormat", "yyyy-MM-dd")
-        .csv(path)
-    )
-    return (
-        df.sparkSession.read.schema(contract)
-        .option("header", False)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("dateFormat", "yyyy-MM-dd")
-        .csv(path)
-    )
+    write_csv(df, path, header=False)
+    return read_csv(df.sparkSession, path, contract, header=False)
 
 
 def stage_value_rows(report: DataFrame) -> DataFrame:

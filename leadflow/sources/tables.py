@@ -8,7 +8,7 @@ way, and column pruning and filter pushdown reach the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 _S = "string"
 _L = "bigint"
@@ -106,7 +106,11 @@ def read_csv_dump(
     cols = []
     for f in schema.fields:
         if f.name in raw.columns:
-            cols.append(F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name))
+            value = F.col(f"`{f.name}`")
+            if isinstance(f.dataType, LongType):
+                # Some dumps write ids as floats: 7.0 is 7, but 7.5 is no id.
+                value = F.regexp_replace(value, r"\.0*\s*$", "")
+            cols.append(value.try_cast(f.dataType).alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     return raw.select(*cols)
