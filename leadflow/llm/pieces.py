@@ -22,8 +22,9 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -35,12 +36,28 @@ MARK = "▁"
 #: Stands for a word mark in the text itself; no valid text holds a lone surrogate.
 LITERAL = "\ud800"
 CHUNK = 1 << 16
-CACHED_WORDS = 300_000
+CACHED_WORDS, SHORT_WORD = 300_000, 64
 NEVER = float("-inf")
 #: A border state: the piece (or lone character) and how far it reaches past the border.
 State = tuple[str, int]
 
 
+class Words(dict):
+    """Ids of the words met so far; a new word is encoded when it is first looked up."""
+
+    def __init__(self, encode: Callable[[str], list[int]]) -> None:
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, word: str) -> list[int]:
+        ids = self.encode(word)
+        if len(word) <= SHORT_WORD:
+            if len(self) > CACHED_WORDS:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 @dataclass
 class Pieces:
     """A piece vocabulary with scores, its byte pieces and the fits found so far."""
@@ -50,12 +67,16 @@ class Pieces:
     bytes_from: list[int]
     longest: int = 0
     fits: dict[tuple[str, str], bool] = field(default_factory=dict)
-    words: dict[str, list[int]] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         self.longest = max(map(len, self.ids), default=1)
         self.texts = {number: piece for piece, number in self.ids.items()}
         self.byte_values = {number: value for value, number in enumerate(self.bytes_from)}
+        #: What each id stands for on its own; bytes of longer characters need their neighbours.
+        self.shown = {number: piece.replace(MARK, " ") for number, piece in self.texts.items()}
+        self.shown |= {number: chr(value) for number, value in self.byte_values.items() if value < 128}
+        self.partial = frozenset(number for number, value in self.byte_values.items() if value >= 128)
+        self.words = Words(self.encode_word)
         joined = any(re.search(f"[^{MARK}]{MARK}", piece) for piece in self.ids)
         lines = any("\n" in piece for piece in self.ids)
         #: Parts of a text that no piece crosses; the whole text if the vocabulary joins words.
@@ -115,22 +136,17 @@ class Pieces:
                 out += [self.bytes_from[x] for x in piece.replace(LITERAL, MARK).encode()]
         return out
 
+    def encode_word(self, word: str) -> list[int]:
+        return self.numbers(self.merged(word) if len(word) <= SHORT_WORD else self.path(word, 0, ""))
+
     def encode(self, text: str) -> list[int]:
         """Ids of marked text that starts and ends where no piece crosses."""
-        out: list[int] = []
-        for part in self.parts.findall(text):
-            known = self.words.get(part)
-            if known is None:
-                known = self.numbers(self.merged(part) if len(part) <= 64 else self.path(part, 0, ""))
-                if len(part) <= 64:
-                    if len(self.words) > CACHED_WORDS:
-                        self.words.clear()
-                    self.words[part] = known
-            out += known
-        return out
+        return list(chain.from_iterable(map(self.words.__getitem__, self.parts.findall(text))))
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids that ``encode`` made, with a space for every word mark."""
+        if self.partial.isdisjoint(ids):
+            return "".join(map(self.shown.__getitem__, ids))
         out, waiting = [], bytearray()
         for number in ids:
             if (value := self.byte_values.get(number)) is not None:
@@ -139,7 +155,7 @@ class Pieces:
             if waiting:
                 out.append(waiting.decode(errors="replace"))
                 waiting = bytearray()
-            out.append(self.texts[number].replace(MARK, " "))
+            out.append(self.shown[number])
         return "".join([*out, waiting.decode(errors="replace")])
 
     # A chunk is the text between two borders, seen with up to ``longest`` characters on either side.
