@@ -203,12 +203,16 @@ def _contact_points(deals: DataFrame, include_secondary: bool) -> DataFrame:
     return deals.select("*", F.inline(F.array(*points))).where(F.col("value").isNotNull())
 
 
+def is_do_not_contact() -> Column:
+    """Whether a deal's flag or last dispo forbids contact."""
+    return F.coalesce(F.col("dnc").contains("1"), F.lit(False)) | F.coalesce(
+        status_code("lastdispo").contains("DNC"), F.lit(False)
+    )
+
+
 def dnc_suppression_list(deals: DataFrame) -> DataFrame:
     """Every cleaned email and phone of a do-not-contact deal."""
-    flagged = deals.where(
-        F.coalesce(F.col("dnc").contains("1"), F.lit(False))
-        | F.coalesce(status_code("lastdispo").contains("DNC"), F.lit(False))
-    )
+    flagged = deals.where(is_do_not_contact())
     pts = _contact_points(flagged.select("dealid", "EmailAddress", "HomePhone", "SecondaryPhone"), True)
     # Distinct (value, deal) pairs first, so a value shared by a huge number of deals is spread
     # over many tasks; then a partially aggregated count.

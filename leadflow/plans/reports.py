@@ -380,10 +380,11 @@ SMS_WINDOW_DAYS = 7
 
 
 def sms_drop_performance(contacts, edges, sms_touches, days: int = SMS_WINDOW_DAYS, close_days: int = CLOSE_DAYS):
-    """Per SMS drop: recipients, recipients reached by a contacted dispo within ``days`` after
-    the drop, and recipients who bought within ``close_days`` and within ``days``.
+    """Per SMS drop (campaign and date): recipients, recipients reached by a contacted dispo within
+    ``days`` of the drop, and recipients who bought within ``close_days`` and within ``days``.
 
-    Dispos are counted per (deal, day) first; each recipient probes the ``days`` days after its
+    "Within n days" is after the drop's day and before the n-th day after it, for dispos and sales.
+    Dispos are reduced to distinct (deal, day) first; each recipient probes the days after its
     drop with an equi-join, so no recipient x dispo pairs are formed.
     """
     from leadflow.functions.classify import dispo_contact_type
@@ -394,20 +395,19 @@ def sms_drop_performance(contacts, edges, sms_touches, days: int = SMS_WINDOW_DA
         .select("dealid", F.col("date").alias("day"))
         .distinct()
     )
-    probes = drops.select("dealid", "campaign_key", "d", F.explode(F.sequence(F.lit(1), F.lit(days))).alias("k"))
+    probes = drops.select("dealid", "campaign_key", "d", F.explode(F.sequence(F.lit(1), F.lit(days - 1))).alias("k"))
     probes = probes.withColumn("day", F.date_add("d", F.col("k")))
     reached = (
         probes.join(contacted_days, ["dealid", "day"], "left_semi")
-        .select("dealid", "campaign_key")
+        .select("dealid", "campaign_key", "d")
         .distinct()
         .withColumn("reached", F.lit(True))
     )
     sold = contacts.select("dealid", "salesdate")
-    per_recipient = drops.join(sold, "dealid", "left").join(reached, ["dealid", "campaign_key"], "left")
+    per_recipient = drops.join(sold, "dealid", "left").join(reached, ["dealid", "campaign_key", "d"], "left")
     after = F.col("salesdate") > F.col("d")
-    return per_recipient.groupBy("campaign_key").agg(
+    return per_recipient.groupBy("campaign_key", F.col("d").alias("drop_date")).agg(
         F.max("name").alias("name"),
-        F.max("d").alias("drop_date"),
         F.count("*").alias("recipients"),
         F.count_if(F.coalesce(F.col("reached"), F.lit(False))).alias("contacted"),
         F.count_if(after & (F.col("salesdate") < F.date_add("d", close_days))).alias("sold_2d"),
@@ -428,14 +428,14 @@ def _sms_perf_sql() -> str:
     return f"""
 WITH t AS (SELECT DISTINCT dealid, campaign_key, name, date_sent::DATE AS d FROM ({SMS_TOUCHES_SQL})),
 e AS (SELECT DISTINCT dealid, date FROM {_E} WHERE {ct} = 'Contacted' AND date IS NOT NULL),
-r AS (SELECT DISTINCT t.dealid, t.campaign_key FROM t JOIN e ON e.dealid = t.dealid AND e.date > t.d AND e.date <= t.d + 7)
-SELECT t.campaign_key, max(t.name) AS name, max(t.d) AS drop_date, count(*) AS recipients,
+r AS (SELECT DISTINCT t.dealid, t.campaign_key, t.d FROM t JOIN e ON e.dealid = t.dealid AND e.date > t.d AND e.date < t.d + 7)
+SELECT t.campaign_key, max(t.name) AS name, t.d AS drop_date, count(*) AS recipients,
   count(r.dealid) AS contacted,
   count(*) FILTER (WHERE c.salesdate > t.d AND c.salesdate < t.d + 2) AS sold_2d,
   count(*) FILTER (WHERE c.salesdate > t.d AND c.salesdate < t.d + 7) AS sold_7d
 FROM t LEFT JOIN {_C} c ON c.dealid = t.dealid
-LEFT JOIN r ON r.dealid = t.dealid AND r.campaign_key = t.campaign_key
-GROUP BY t.campaign_key
+LEFT JOIN r ON r.dealid = t.dealid AND r.campaign_key = t.campaign_key AND r.d = t.d
+GROUP BY t.campaign_key, t.d
 """
 
 

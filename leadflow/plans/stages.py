@@ -13,7 +13,7 @@ one aggregate keyed by ``propertyid``.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -402,26 +402,47 @@ FROM l WHERE label IS NOT NULL GROUP BY label
 
 
 # ---------------------------------------------------------------------------
-# Stage transitions (where files move, and how long each move takes)
+# Stays in a stage, and the moves between them
+
+
+def stage_stays(events: DataFrame) -> DataFrame:
+    """Stays of each file in a stage: ``propertyid, stage, entered, next_stage, left_on``.
+
+    Consecutive events of one stage make one stay. The current stay has no
+    ``next_stage`` and ``left_on``. Neighbours meet in equi-joins on their
+    places within the file, so a file with a huge log is not one task; the
+    numbered events are written once and read by both sides.
+    """
+    spark = events.sparkSession
+    folder = new_location(spark, "stage_stays")
+
+    def numbered(rows: DataFrame, name: str) -> DataFrame:
+        placed = sequence_within_key(rows, "propertyid", "date", ["seq"])
+        return write_parquet(placed.select("propertyid", F.col("_pos").alias("seq"), "stage", "date"), f"{folder}/{name}")
+
+    places = numbered(events.select("propertyid", "seq", "stage", "date"), "events")
+    repeats = places.select("propertyid", (F.col("seq") + 1).alias("seq"), "stage")
+    entries = numbered(places.join(repeats, ["propertyid", "seq", "stage"], "left_anti"), "entries")
+    following = entries.select(
+        "propertyid", (F.col("seq") - 1).alias("seq"), F.col("stage").alias("next_stage"), F.col("date").alias("left_on")
+    )
+    return entries.join(following, ["propertyid", "seq"], "left").select(
+        "propertyid", "stage", F.col("date").alias("entered"), "next_stage", "left_on"
+    )
 
 
 def stage_transition_counts(events: DataFrame) -> DataFrame:
-    """Per (from stage, to stage): moves between consecutive events of a file.
+    """Per (from stage, to stage): moves of files, and how long they had stayed before.
 
-    Consecutive events are paired with an equi-join on (file, seq + 1), so no
-    per-file window is needed. Pairs involving the as-of marker (Today) and
-    repeats of the same stage are not moves. ``days`` of a move is the gap
-    credited to the event entering the new stage.
+    The as-of marker (Today) is no stage. A stage that is logged several times
+    in a row is one stay, and its days run from the first of these events.
     """
-    cur = events.select("propertyid", "seq", F.col("stage").alias("to_stage"), "gap_days")
-    prev = events.select("propertyid", (F.col("seq") + 1).alias("seq"), F.col("stage").alias("from_stage"))
-    pairs = cur.join(prev, ["propertyid", "seq"]).where(
-        (F.col("from_stage") != F.col("to_stage"))
-        & (F.col("from_stage") != "Today")
-        & (F.col("to_stage") != "Today")
+    moves = stage_stays(events.where("stage <> 'Today'")).where("next_stage is not null").select(
+        "propertyid", F.col("stage").alias("from_stage"), F.col("next_stage").alias("to_stage"),
+        F.datediff("left_on", "entered").alias("days"),
     )
-    per_file = pairs.groupBy("from_stage", "to_stage", "propertyid").agg(
-        F.count("*").alias("n"), F.sum("gap_days").alias("days"), F.max("gap_days").alias("max_days")
+    per_file = moves.groupBy("from_stage", "to_stage", "propertyid").agg(
+        F.count("*").alias("n"), F.sum("days").alias("days"), F.max("days").alias("max_days")
     )
     return per_file.groupBy("from_stage", "to_stage").agg(
         F.sum("n").alias("moves"),
@@ -435,14 +456,18 @@ def run_stage_transition_counts(spark: SparkSession, base_dir: str) -> DataFrame
     return stage_transition_counts(stage_events(*_feeds(spark, base_dir)))
 
 
+def stays_sql(events_sql: str, left_out: Sequence[str]) -> str:
+    """Stays in a stage, without the events of some stages."""
+    return f"""
+SELECT propertyid, stage, date AS entered, lead(stage) OVER w AS next_stage, lead(date) OVER w AS left_on
+FROM (SELECT *, lag(stage) OVER (PARTITION BY propertyid ORDER BY seq) AS before FROM ({events_sql})
+      WHERE stage NOT IN ({', '.join(S.q(x) for x in left_out)}))
+WHERE before IS DISTINCT FROM stage WINDOW w AS (PARTITION BY propertyid ORDER BY seq)
+"""
+
+
 STAGE_TRANSITION_COUNTS_SQL = f"""
-WITH e AS ({STAGE_EVENTS_SQL}),
-p AS (
-  SELECT b.propertyid, a.stage AS from_stage, b.stage AS to_stage, b.gap_days
-  FROM e a JOIN e b ON a.propertyid = b.propertyid AND b.seq = a.seq + 1
-  WHERE a.stage <> b.stage AND a.stage <> 'Today' AND b.stage <> 'Today'
-)
-SELECT from_stage, to_stage, count(*) AS moves, count(DISTINCT propertyid) AS files,
-  sum(gap_days) / count(*) AS avg_days, max(gap_days)::BIGINT AS max_days
-FROM p GROUP BY 1, 2
+SELECT stage AS from_stage, next_stage AS to_stage, count(*) AS moves, count(DISTINCT propertyid) AS files,
+  sum(left_on - entered) / count(*) AS avg_days, max(left_on - entered)::BIGINT AS max_days
+FROM ({stays_sql(STAGE_EVENTS_SQL, ['Today'])}) WHERE next_stage IS NOT NULL GROUP BY 1, 2
 """

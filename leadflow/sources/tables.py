@@ -66,6 +66,10 @@ SCHEMAS: dict[str, str] = {
         "entry_id bigint, feed string, received_at timestamp_ntz, full_name string, "
         "phone_number string, email string, dealid bigint, mfee string, utm_adgroup string"
     ),
+    "email_feedback": (
+        "rowid bigint, send_id bigint, email_address string, status string, reason string, "
+        "status_at timestamp_ntz"
+    ),
 }
 
 
