@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadflow.sources.store import new_location, write_parquet
+
 Cols = Sequence[str]
 
 
@@ -61,16 +63,18 @@ def sequence_within_key(
     timestamp). Rows are numbered inside each ``(key, bucket)`` slice by a
     window, and each slice's offset is a running sum over the small table of
     slice sizes, so a hot key is spread over as many tasks as it has days.
+    The input is needed twice, for the rows and for the sizes, so it is
+    committed once and read back.
 
     Adds ``_bucket``, ``_local`` (position in the slice), ``_pos``
     (1-based position within key), ``_n`` (rows of the key) and
     ``_prev_bucket`` (the key's previous non-empty bucket, NULL for the first).
     """
     bcol = F.col(bucket) if isinstance(bucket, str) else bucket
-    framed = df.withColumn("_bucket", bcol)
+    framed = write_parquet(df.withColumn("_bucket", bcol), new_location(df.sparkSession, "sequence"))
     w_local = Window.partitionBy(key, "_bucket").orderBy(*order)
     local = framed.withColumn("_local", F.row_number().over(w_local))
-    sizes = local.groupBy(key, "_bucket").agg(F.max("_local").alias("_size"))
+    sizes = framed.groupBy(key, "_bucket").agg(F.count("*").alias("_size"))
     w_key = Window.partitionBy(key).orderBy("_bucket")
     offsets = sizes.select(
         key,

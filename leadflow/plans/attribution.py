@@ -144,7 +144,8 @@ def run_attribution_model_comparison(spark: SparkSession, base_dir: str) -> Data
 
 def run_sold_contact_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return sold_contact_attribution(contact_merge(t.deals), touch_table(t))
+    touches = write_parquet(touch_table(t), new_location(spark, "touches"))
+    return sold_contact_attribution(contact_merge(t.deals), touches)
 
 
 # ---------------------------------------------------------------------------

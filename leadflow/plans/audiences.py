@@ -294,17 +294,21 @@ def _postal_flags(deals: DataFrame, vendor: DataFrame) -> DataFrame:
         F.lower("EmailAddress").alias("_email"),
         F.lower("StreetAddress").alias("_street"),
     )
+    def matches(key: str, name: str) -> Column:
+        """Equal values; a lead without one gets a key of its own, so that missing values do not pile up in one task."""
+        return F.coalesce(key, F.concat(F.lit("none "), F.col("dealid"))) == F.col(name)
+
     phones = values(clean_phone("PHONE"), "_vphone")
     flagged = (
         leads.join(v.select("dealid").distinct().withColumn("_appended", F.lit(True)), "dealid", "left")
-        .join(phones, F.col("_home") == F.col("_vphone"), "left")
+        .join(phones, matches("_home", "_vphone"), "left")
         .drop("_vphone")
         .withColumnRenamed("_vphone_hit", "_home_hit")
-        .join(phones, F.col("_second") == F.col("_vphone"), "left")
+        .join(phones, matches("_second", "_vphone"), "left")
         .drop("_vphone")
         .withColumnRenamed("_vphone_hit", "_second_hit")
-        .join(values(F.lower("EMAILADDRESS"), "_vemail"), F.col("_email") == F.col("_vemail"), "left")
-        .join(values(F.lower("RA_RETURNED_A1"), "_vstreet"), F.col("_street") == F.col("_vstreet"), "left")
+        .join(values(F.lower("EMAILADDRESS"), "_vemail"), matches("_email", "_vemail"), "left")
+        .join(values(F.lower("RA_RETURNED_A1"), "_vstreet"), matches("_street", "_vstreet"), "left")
     )
     canadian = contains_any("City", CANADA_SPELLINGS) | contains_any("State", CANADA_SPELLINGS)
     return flagged.select(
@@ -315,10 +319,10 @@ def _postal_flags(deals: DataFrame, vendor: DataFrame) -> DataFrame:
         (F.col("City").isNotNull() & F.col("State").isNotNull() & ~F.coalesce(canadian, F.lit(False))).alias(
             "f_no_canada"
         ),
-        F.col("_home_hit").isNull().alias("f_home_phone"),
-        F.col("_second_hit").isNull().alias("f_secondary_phone"),
-        F.col("_vemail_hit").isNull().alias("f_email"),
-        F.col("_vstreet_hit").isNull().alias("f_address"),
+        (F.col("_home").isNull() | F.col("_home_hit").isNull()).alias("f_home_phone"),
+        (F.col("_second").isNull() | F.col("_second_hit").isNull()).alias("f_secondary_phone"),
+        (F.col("_email").isNull() | F.col("_vemail_hit").isNull()).alias("f_email"),
+        (F.col("_street").isNull() | F.col("_vstreet_hit").isNull()).alias("f_address"),
     )
 
 

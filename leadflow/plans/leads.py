@@ -175,6 +175,8 @@ def incident_contacts(property_files: DataFrame, inbound: DataFrame) -> DataFram
     hits = property_files.join(incidents, "email", "left_semi").select(
         "propertyid", "email", "client", "status"
     )
+    # Committed, so that the join runs once for both the rows and their count.
+    hits = write_parquet(hits, new_location(property_files.sparkSession, "incident_contacts"))
     matched = hits.agg(F.count_distinct("email")).first()[0]
     return hits.withColumn("matched_emails", F.lit(matched).cast("bigint"))
 

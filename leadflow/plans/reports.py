@@ -64,13 +64,9 @@ def sold_email_touches(contacts, edges, touches, period=PERIOD) -> DataFrame:
 
 
 def sales_activity(contacts, edges, period=PERIOD) -> DataFrame:
-    counts = edges.groupBy("dealid").agg(F.count("*").alias("dispos"))
-    return (
-        won(contacts)
-        .where(in_period("salesdate", period))
-        .join(counts, "dealid")
-        .select("dealid", "datecr", "salesdate", "email", "dispos")
-    )
+    sold = won(contacts).where(in_period("salesdate", period)).select("dealid", "datecr", "salesdate", "email")
+    mine = edges.join(sold.select("dealid"), "dealid", "left_semi")
+    return sold.join(mine.groupBy("dealid").agg(F.count("*").alias("dispos")), "dealid")
 
 
 def new_lead_activity(contacts, edges, period=PERIOD) -> DataFrame:
@@ -107,7 +103,8 @@ def post_campaign_closes(contacts, edges, sms_touches, days: int = CLOSE_DAYS) -
 
 
 def last_message(contacts, touches) -> DataFrame:
-    per_deal = touches.groupBy("dealid").agg(
+    mine = touches.join(won(contacts).select("dealid"), "dealid", "left_semi")
+    per_deal = mine.groupBy("dealid").agg(
         F.count("*").alias("messages"),
         F.max(F.when(F.col("date_sent").isNotNull(), F.struct("date_sent", "touch_key", "name", "type"))).alias(
             "_last"
@@ -146,7 +143,10 @@ def conversion_window(touches, edges, email_campaigns, days: int = CONVERSION_DA
         .groupBy("dealid", F.col("date").alias("day"))
         .agg(F.count("*").alias("sales"))
     )
-    dated = touches.where(F.col("date_sent").isNotNull()).select("dealid", "campaign_key", "name", "date_sent")
+    dated = (
+        touches.where(F.col("date_sent").isNotNull()).select("dealid", "campaign_key", "name", "date_sent")
+        .join(sales.select("dealid"), "dealid", "left_semi")
+    )
     probes = dated.select(
         "*", F.explode(F.sequence(F.lit(1), F.lit(days))).alias("k")
     ).withColumn("day", F.date_add(F.to_date("date_sent"), F.col("k")))

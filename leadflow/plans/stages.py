@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, LongType, StringType, StructField, StructType
 
@@ -51,8 +51,8 @@ def history_segments(property_files: DataFrame) -> DataFrame:
     )
 
 
-def raw_events(property_files: DataFrame, admin_log: DataFrame, stage_log: DataFrame, as_of: dt.date) -> DataFrame:
-    """Union of the three feeds: (propertyid, label, date, feed, feed_rank, pos)."""
+def logged_events(admin_log: DataFrame, stage_log: DataFrame) -> DataFrame:
+    """Rows of both activity logs: (propertyid, label, date, feed_rank, pos)."""
     admin = admin_log.select(
         "propertyid",
         F.col("dispo").alias("label"),
@@ -60,24 +60,6 @@ def raw_events(property_files: DataFrame, admin_log: DataFrame, stage_log: DataF
         F.lit(0).alias("feed_rank"),
         F.col("rowid").alias("pos"),
     )
-    gen_files = property_files.where(F.col("statusarray").isNull() | (F.length("statusarray") > 1))
-    milestones = gen_files.select(
-        "propertyid",
-        F.inline(
-            F.array(
-                F.struct(F.lit("Sale Date").alias("label"), parse_ymd("startdate").alias("date"), F.lit(0).cast("bigint").alias("pos")),
-                F.struct(F.lit("Doc Date").alias("label"), parse_ymd("doc_date").alias("date"), F.lit(1).cast("bigint").alias("pos")),
-                F.struct(F.lit("Today").alias("label"), F.lit(as_of).alias("date"), F.lit(2).cast("bigint").alias("pos")),
-            )
-        ),
-    ).withColumn("feed_rank", F.lit(1))
-    history = history_segments(gen_files).select(
-        "propertyid",
-        F.col("code").alias("label"),
-        parse_ymd("raw_date").alias("date"),
-        F.lit(1).alias("feed_rank"),
-        (F.col("pos") + 2).cast("bigint").alias("pos"),
-    )
     stages = stage_log.select(
         F.col("pid").alias("propertyid"),
         F.col("stage").alias("label"),
@@ -85,7 +67,30 @@ def raw_events(property_files: DataFrame, admin_log: DataFrame, stage_log: DataF
         F.lit(2).alias("feed_rank"),
         F.col("rowid").alias("pos"),
     )
-    return admin.unionByName(milestones).unionByName(history).unionByName(stages)
+    return admin.unionByName(stages)
+
+
+def generated_events(property_files: DataFrame, as_of: dt.date) -> DataFrame:
+    """Milestones and packed status history of each file, read off the file table in one pass."""
+
+    def event(label: Column, date: Column, pos: Column) -> Column:
+        return F.struct(label.alias("label"), date.alias("raw_date"), pos.cast("bigint").alias("pos"))
+
+    milestones = F.array(
+        event(F.lit("Sale Date"), F.col("startdate"), F.lit(0)),
+        event(F.lit("Doc Date"), F.col("doc_date"), F.lit(1)),
+        event(F.lit("Today"), F.lit(as_of.strftime("%Y%m%d")), F.lit(2)),
+    )
+    # The first segment is a stray header; a missing history leaves the milestones alone.
+    parts = F.split(F.coalesce("statusarray", F.lit("")), r"\|")
+    history = F.transform(
+        F.slice(parts, 2, F.size(parts)),
+        lambda seg, i: event(F.get(F.split(seg, ","), 0), F.get(F.split(seg, ","), 1), i + 3),
+    )
+    files = property_files.where(F.col("statusarray").isNull() | (F.length("statusarray") > 1))
+    return files.select("propertyid", F.inline(F.concat(milestones, history))).select(
+        "propertyid", "label", parse_ymd("raw_date").alias("date"), F.lit(1).alias("feed_rank"), "pos"
+    )
 
 
 def stage_events(
@@ -98,11 +103,8 @@ def stage_events(
     """Mapped, ordered stage events of live files with the day gap credited to each."""
     mapping = stage_label_map() if mapping is None else mapping
     live = live_files(property_files)
-    ids = live.select("propertyid")
-    events = raw_events(
-        live, admin_log.join(ids, "propertyid", "left_semi"),
-        stage_log.join(ids.withColumnRenamed("propertyid", "pid"), "pid", "left_semi"), as_of,
-    )
+    logged = logged_events(admin_log, stage_log).join(live.select("propertyid"), "propertyid", "left_semi")
+    events = logged.unionByName(generated_events(live, as_of))
     stage = F.when(F.col("label").isin(*MILESTONES), F.col("label")).otherwise(map_stage("label", mapping))
     kept = events.withColumn("stage", stage).where(F.col("stage").isNotNull() & F.col("date").isNotNull())
     seq = sequence_within_key(kept, "propertyid", "date", ["feed_rank", "pos"])

@@ -104,16 +104,32 @@ def latest_view(spark: SparkSession, root: str, keys, schema) -> DataFrame:
     return top_per_key(log, keys, [EPOCH], payload=payload).select(*[f.name for f in schema.fields])
 
 
+def last_committed_epoch(spark: SparkSession, root: str) -> int | None:
+    """The newest epoch of the log with no uncommitted epoch before it, or None."""
+    if not path_exists(spark, root):
+        return None
+    fs, p = _fs(spark, root)
+    found = {
+        int(status.getPath().getName()[len(EPOCH) + 1:]): str(status.getPath())
+        for status in fs.listStatus(p) if status.getPath().getName().startswith(f"{EPOCH}=")
+    }
+    last = None
+    for epoch in sorted(found):
+        if not is_committed(spark, found[epoch]):
+            break
+        last = epoch
+    return last
+
+
 def compact_log(spark: SparkSession, root: str, keys, schema) -> int | None:
     """Fold the log under ``root`` into a committed base so later reads skip old epochs.
 
-    The base keeps each key's newest row. It covers every epoch present when
-    the compaction starts; a stream may keep appending while it runs.
+    The base keeps each key's newest row. It covers the epochs up to the
+    first one that is not committed yet; a stream may keep appending while
+    it runs.
     Nothing is deleted. Returns the epoch covered, or None for an empty log.
     """
-    if not path_exists(spark, root):
-        return None
-    upto = spark.read.parquet(root).agg(F.max(EPOCH)).first()[0]
+    upto = last_committed_epoch(spark, root)
     if upto is None:
         return None
     src = read_log(spark, root, schema).where(F.col(EPOCH) <= upto)

@@ -101,3 +101,19 @@ def test_propensity_beats_chance_on_held_out_leads(spark, mid_dir):
     assert auc > 0.5
     scored = propensity.run_lead_sale_propensity(spark, mid_dir)
     assert scored.where("score < 0 or score > 1").count() == 0 and scored.count() > 0
+
+
+def test_features_hold_no_dispo_after_the_first_days(spark):
+    # Made-up leads: 1 is contacted early and again much later, 2 buys within its first days.
+    deals = make(spark, "deals", [
+        {"dealid": 1, "datecr": "20180101"}, {"dealid": 2, "datecr": "20180101", "salesdate": "20180105"},
+    ])
+    log = [
+        {"dispid": 1, "dealid": 1, "dispo": "apset", "date": "20180103"},
+        {"dispid": 2, "dealid": 1, "dispo": "apset", "date": "20180601"},
+    ]
+    features = {r.dealid: r for r in propensity.lead_features(deals, make(spark, "dispos", log)).collect()}
+    early = {r.dealid: r for r in propensity.lead_features(deals, make(spark, "dispos", log[:1])).collect()}
+    assert features == early
+    assert features[1].contacted + features[1].not_contacted + features[1].admin > 0
+    assert (features[1].sold_early, features[2].sold_early) == (False, True)

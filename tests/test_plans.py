@@ -58,3 +58,13 @@ def test_scans_read_only_needed_columns(spark, small_dir, name, job, sql):
         if "dispid:bigint" in schema and "exported_at" in schema:
             for wide in ("description", "qareport2", "timeEST"):
                 assert wide not in schema, f"{name} reads dispos.{wide}"
+
+
+@pytest.mark.parametrize("name", ["touch_sequence", "stage_events"])
+def test_sequences_read_only_their_committed_input(spark, small_dir, name):
+    """The rows and the slice sizes come from one committed table, so no dump is read twice."""
+    from leadflow.plans import attribution, stages
+
+    job = {"touch_sequence": attribution.run_touch_sequence, "stage_events": stages.run_stage_events}[name]
+    paths = {path for path in job(spark, small_dir).inputFiles()}
+    assert paths and all("/sequence/" in path for path in paths)

@@ -108,3 +108,12 @@ def test_compacted_logs_give_the_same_tables(spark, tmp_path):
         got = job(spark, feed, root, max_files_per_trigger=1)
         assert rows(got) == rows(batch(Tables(spark, src)))
         assert f"> {upto}" in got._jdf.queryExecution().executedPlan().toString()
+
+
+def test_compaction_stops_before_an_uncommitted_epoch(spark, tmp_path):
+    root = str(tmp_path / "log")
+    for epoch in range(3):
+        streams.write_epoch(spark.createDataFrame([(1, epoch)], "id long, value int"), root, epoch)
+    os.remove(f"{root}/epoch=1/_SUCCESS")
+    assert streams.last_committed_epoch(spark, root) == 0
+    assert streams.last_committed_epoch(spark, str(tmp_path / "none")) is None
