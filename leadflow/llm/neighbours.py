@@ -7,10 +7,11 @@ projections on ``HASHES`` Gaussian directions, cut into cells of ``WIDTH``.
 
 A query does not visit only its own bucket but others around it, the likeliest
 to hold a neighbour first, until their estimated success reaches the recall
-asked for. The estimate needs to know how near neighbours are; that comes from
-a bounded sample. Vectors without structure have far neighbours, so most
-buckets are visited; vectors in clusters need few. Candidates of all tables are
-merged and ranked by their exact inner product.
+asked for. The estimate needs to know how near the neighbours of this query are.
+So every query first visits a few buckets; the k-th best score found there is a
+lower bound for its k-th neighbour, and decides how many further buckets it
+visits. Queries in clusters need few, queries with far neighbours need most.
+Candidates of all visits are merged and ranked by their exact inner product.
 
 Equal vectors are searched once. Of each, only the smallest ids can be among
 the nearest, so the others leave before the shuffle. Large buckets are
@@ -31,8 +32,8 @@ from leadflow.sources.store import new_location, write_parquet
 TABLES, HASHES, WIDTH = 2, 6, 3.0
 RECALL = 0.96
 BLOCK = 1024
-#: At most about so many vectors are sampled to estimate how near neighbours are.
-SAMPLE_QUERIES, SAMPLE_VECTORS = 256, 8192
+#: How near neighbours are taken to be in the first visit, and the success it aims at.
+FIRST_NEAR, FIRST_SUCCESS = 0.8, 0.3
 
 
 def usable(column: str) -> Column:
@@ -46,27 +47,12 @@ def _matrix(lists: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(lists), -1)
 
 
-def _typical_score(rows: DataFrame, queries: DataFrame, k: int, total: int) -> float:
-    """Cosine of a query and its k-th neighbour, from a sample; rather too low than too high."""
-    def draw(df: DataFrame, most: int, size: int) -> np.ndarray:
-        share = int(min(1.0, most / max(1, size)) * (1 << 20))
-        drawn = df.where(F.pmod(F.xxhash64("id", F.lit(5)), F.lit(1 << 20)) < share).select("vector").toArrow()
-        return _matrix(drawn["vector"]) if len(drawn) else np.zeros((0, 1))
-
-    some, probes = draw(rows, SAMPLE_VECTORS, total), draw(queries, SAMPLE_QUERIES, queries.count())
-    if not len(some) or not len(probes):
-        return 0.0
-    scores = probes @ some.T / np.linalg.norm(probes, axis=1)[:, None] / np.linalg.norm(some, axis=1).max()
-    place = min(scores.shape[1], 1 + -(-k * len(some) // max(1, total)))
-    return float(np.clip(np.median(np.sort(scores, axis=1)[:, -place]), 0.0, 0.999))
-
-
 class Tables:
     """The directions and cells of all hash tables, and the order in which a query visits buckets."""
 
-    def __init__(self, dimensions: int, longest: float, near: float) -> None:
+    def __init__(self, dimensions: int, longest: float) -> None:
         random = np.random.default_rng(11)
-        self.longest, self.near = longest, near
+        self.longest = longest
         self.directions = random.normal(size=(TABLES, dimensions + 1, HASHES))
         self.shifts = random.random((TABLES, HASHES)) * WIDTH
 
@@ -82,12 +68,11 @@ class Tables:
             self._codes(t, np.floor((full @ self.directions[t] + self.shifts[t]) / WIDTH)) for t in range(TABLES)
         ])
 
-    def visits(self, query: np.ndarray) -> np.ndarray:
-        """Buckets by falling chance to hold a neighbour, up to the chance that the recall needs."""
-        unit, spread = query / np.linalg.norm(query), np.sqrt(1 - self.near**2)
-        wanted, out = 1 - (1 - RECALL) ** (1 / TABLES), []
+    def _likeliest(self, query: np.ndarray, near: float, wanted: float) -> np.ndarray:
+        """Buckets by falling chance to hold a neighbour at cosine ``near``, up to the chance ``wanted`` in each table."""
+        unit, spread, out = query / np.linalg.norm(query), np.sqrt(1 - near**2), []
         for table in range(TABLES):
-            centre = self.near * (unit @ self.directions[table, :-1]) + self.shifts[table]
+            centre = near * (unit @ self.directions[table, :-1]) + self.shifts[table]
             chances, cells = np.ones(1), np.zeros((1, 0))
             for middle in centre:
                 own = np.arange(np.floor((middle - 4 * spread) / WIDTH), np.floor((middle + 4 * spread) / WIDTH) + 1)
@@ -98,6 +83,16 @@ class Tables:
             out.append(self._codes(table, cells[order[: np.searchsorted(np.cumsum(chances[order]), wanted) + 1]]))
         return np.concatenate(out)
 
+    def first_visits(self, query: np.ndarray) -> np.ndarray:
+        """A few buckets near the query, to learn how near its neighbours are."""
+        return self._likeliest(query, FIRST_NEAR, FIRST_SUCCESS)
+
+    def further_visits(self, query: np.ndarray, score: float) -> np.ndarray:
+        """The buckets that the recall needs besides the first, if the k-th neighbour has at least this inner product."""
+        near = float(np.clip(score / np.linalg.norm(query) / self.longest, 0.0, 0.999))
+        needed = self._likeliest(query, near, 1 - (1 - RECALL) ** (1 / TABLES))
+        return np.setdiff1d(needed, self.first_visits(query))
+
 
 def _best(k: int):
     """Compare the queries and vectors of one block: the ``k`` best of each query."""
@@ -145,14 +140,15 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     asked = write_parquet(clean(queries), f"{folder}/asked")
     single = write_parquet(asked.groupBy("vector").agg(F.min("id").alias("id")), f"{folder}/single")
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
-    total, longest, size = rows.agg(F.count("*"), F.max(F.sqrt(squares)), F.max(F.size("vector"))).first()
-    tables = Tables(size or 1, (longest or 1.0) * (1 + 1e-12), _typical_score(rows, single, k, total))
+    longest, size = rows.agg(F.max(F.sqrt(squares)), F.max(F.size("vector"))).first()
+    tables = Tables(size or 1, (longest or 1.0) * (1 + 1e-12))
 
     def place(name: str, find):
+        """Repeat every row for each bucket that ``find`` names for its vector and further columns."""
         def run(batches):
             for batch in batches:
                 if len(batch):
-                    buckets = find(_matrix(batch.column(1)))
+                    buckets = find(_matrix(batch.column(1)), *batch.columns[2:])
                     lengths = [len(x) for x in buckets]
                     taken = pa.array(np.repeat(np.arange(len(batch)), lengths))
                     yield pa.RecordBatch.from_arrays(
@@ -166,32 +162,49 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
         rows.select("id", "vector").mapInArrow(place("id", tables.buckets), f"bucket long, id long, vector {kind}"),
         f"{folder}/stored",
     )
-    visiting = write_parquet(
-        single.select("id", "vector").mapInArrow(
-            place("query", lambda x: [tables.visits(v) for v in x]), f"bucket long, query long, vector {kind}"
-        ),
-        f"{folder}/visiting",
-    )
     blocks = [F.ceil(F.count("*") / BLOCK).cast("int").alias(name) for name in ("high", "wide")]
-    grid = write_parquet(
-        stored.groupBy("bucket").agg(blocks[0]).join(visiting.groupBy("bucket").agg(blocks[1]), "bucket"), f"{folder}/grid"
-    )
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "id")
 
-    def spread(df: DataFrame, own: str, other: str, key: str) -> DataFrame:
-        """Each row goes to one block of its own side and meets all blocks of the other side."""
-        return df.join(grid, "bucket").select(
-            "*", F.pmod(F.xxhash64(key), own).cast("int").alias(f"{own}_block"),
-            F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(f"{other}_block"),
-        ).drop("high", "wide")
-
-    cell = ["bucket", "high_block", "wide_block"]
-    found = (
-        spread(visiting, "wide", "high", "query").groupBy(*cell)
-        .cogroup(spread(stored, "high", "wide", "id").groupBy(*cell))
-        .applyInArrow(_best(k + 1), "query long, id long, score double")
+    def visit(seekers: DataFrame, find, name: str) -> DataFrame:
+        """``query, id, score``: the best vectors in the buckets that ``find`` names for each query."""
+        visiting = write_parquet(
+            seekers.mapInArrow(place("query", find), f"bucket long, query long, vector {kind}"), f"{folder}/{name}-visits"
+        )
+        grid = write_parquet(
+            stored.groupBy("bucket").agg(blocks[0]).join(visiting.groupBy("bucket").agg(blocks[1]), "bucket"),
+            f"{folder}/{name}-grid",
+        )
+
+        def spread(df: DataFrame, own: str, other: str, key: str) -> DataFrame:
+            """Each row goes to one block of its own side and meets all blocks of the other side."""
+            return df.join(grid, "bucket").select(
+                "*", F.pmod(F.xxhash64(key), own).cast("int").alias(f"{own}_block"),
+                F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(f"{other}_block"),
+            ).drop("high", "wide")
+
+        cell = ["bucket", "high_block", "wide_block"]
+        found = (
+            spread(visiting, "wide", "high", "query").groupBy(*cell)
+            .cogroup(spread(stored, "high", "wide", "id").groupBy(*cell))
+            .applyInArrow(_best(k + 1), "query long, id long, score double")
+        )
+        return found.groupBy("query", "id").agg(F.max("score").alias("score"))
+
+    near = write_parquet(
+        visit(single.select("id", "vector"), lambda x: [tables.first_visits(v) for v in x], "first")
+        .withColumn("n", F.row_number().over(best)).where(F.col("n") <= k + 1),
+        f"{folder}/near",
+    )
+    # One more than k, as a query may have found itself.
+    reached = near.where(F.col("n") == k + 1).select(F.col("query").alias("id"), F.col("score").alias("reached"))
+    further = visit(
+        single.join(reached, "id", "left").select("id", "vector", F.coalesce("reached", F.lit(0.0)).alias("reached")),
+        lambda x, scores: [tables.further_visits(v, score) for v, score in zip(x, scores.to_pylist(), strict=True)], "further",
+    )
+    top = (
+        near.select("query", "id", "score").union(further).groupBy("query", "id").agg(F.max("score").alias("score"))
+        .withColumn("n", F.row_number().over(best))
     )
-    best = Window.partitionBy("query").orderBy(F.desc("score"), "id")
-    top = found.groupBy("query", "id").agg(F.max("score").alias("score")).withColumn("n", F.row_number().over(best))
     # Equal vectors come back as single ids before the last ranking.
     order = F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("s"), "id")))
     ranked = (

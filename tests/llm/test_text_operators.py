@@ -196,6 +196,24 @@ def test_neighbours_recall_ties_and_odd_vectors(spark):
     assert neighbours.nearest(df.limit(0), df.limit(0)).count() == 0
 
 
+def test_neighbours_outside_clusters_are_found(spark):
+    """Six in ten vectors lie in tight clusters; the others have far neighbours and need as high a recall."""
+    rng = np.random.default_rng(4)
+    centres = np.repeat(rng.normal(size=(24, 64)), 100, 0)
+    vectors = np.vstack([centres + 0.1 * rng.normal(size=centres.shape), rng.normal(size=(1600, 64))])
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = defaultdict(set)
+    for row in neighbours.nearest(df, df.where("vec_id % 20 = 0"), 20).collect():
+        got[row.query_id].add(row.vec_id)
+    recall = {}
+    for query in range(0, 4000, 20):
+        order = np.argsort(-(vectors @ vectors[query]))
+        recall[query] = len(got[query] & set(order[order != query][:20].tolist())) / 20
+    assert np.mean([x for query, x in recall.items() if query < 2400]) >= 0.9
+    assert np.mean([x for query, x in recall.items() if query >= 2400]) >= 0.9
+
+
 def test_quality_on_held_out_labels(spark):
     folder = os.environ["TEST_DATA_DIR"] + "/sf0.01"
     scored = quality.document_quality(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
