@@ -173,6 +173,20 @@ def test_shards_are_even_and_keep_groups(spark, count):
         assert len({r.shard for r in placed if r.id % 3 == 0}) <= 8
 
 
+@pytest.mark.parametrize("percent", [80, 100])
+def test_small_groups_stay_whole_in_full_shards(spark, percent):
+    """Groups of two and of four; at most one is cut at either end of a shard."""
+    ids = spark.range(12_000)
+    links = ids.where(f"id < {120 * percent}").select("id", F.expr("if(id < 6000, id div 2, id div 4 + 10000)").alias("hub"))
+    held, sizes = defaultdict(set), defaultdict(int)
+    for row in shards.balanced_shards(ids, links, 16).collect():
+        sizes[row.shard] += 1
+        if row.id < 120 * percent:
+            held[row.id // 2 if row.id < 6000 else row.id // 4 + 10_000].add(row.shard)
+    assert set(sizes.values()) == {750}
+    assert sum(len(x) > 1 for x in held.values()) <= 32
+
+
 def test_neighbours_recall_ties_and_odd_vectors(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(600, 16)) * rng.uniform(0.5, 2, (600, 1))
