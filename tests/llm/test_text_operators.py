@@ -156,6 +156,17 @@ def test_licence_families(spark):
     assert sorted((r.doc_id, r.paragraph, r.family) for r in got) == [(1, 1, "mit"), (2, 0, "apache-2.0"), (3, 0, "cc-by-nc"), (7, 0, "unknown")]
 
 
+def test_licence_texts_headings_and_names(spark):
+    said = {
+        "Permission is hereby granted, free of charge, to any person obtaining a copy": "mit", "MIT License": "mit",
+        "Redistribution and use in source and binary forms, with or without": "bsd", "BSD 3-Clause License": "bsd",
+        "Distributed under the GPLv3.": "gpl-3.0", "Lizenziert unter der MIT-Lizenz.": "mit",
+    }
+    rows = list(enumerate(said)) + [(10 + i, f"ordinary prose number {i} about the weather and the sea\nand some more of it") for i in range(200)]
+    got = licences.licence_statements(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.family for r in got} == dict(enumerate(said.values()))
+
+
 @pytest.mark.parametrize("count", [0, 5, 1000])
 def test_shards_are_even_and_keep_groups(spark, count):
     """A third of all rows share one hub; it is larger than a shard and fills as few as it can."""
