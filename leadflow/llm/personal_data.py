@@ -15,8 +15,10 @@ training sees is bounded by their number, whatever the size of the corpus.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -39,12 +41,30 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: Common given names in English, German, French and Spanish text.
 GIVEN_NAMES = (
     "Anna Antonio Carlos Carmen David Elizabeth Emma Francisco Hans James Jean John Jose Juan Klaus Laura Linda "
-    "Louis Lucia Luis Maria Marie Mary Michael Michel Patricia Peter Pierre Robert Sarah Sophie Thomas William"
+    "Louis Lucia Luis Maria Marie Mary Michael Michel Patricia Peter Pierre Robert Sarah Sophie Thomas William "
+    "José Lucía María"
 ).split()
+_GIVEN = frozenset(GIVEN_NAMES)
+#: Capitalised words that open a sentence or address a person but are no part of the name.
+_OPENINGS = (
+    "A An And As At But By Call Contact Dear For From Hello Hi If In Miss Mr Mrs Ms On Or Signed So The Then To When With "
+    "Aber Am Das Der Die Ein Eine Frau Herr Im Liebe Lieber Mit Und Von El En La Las Los Señor Señora Un Una Y "
+    "Avec Cher Chère Et Le Les Madame Monsieur Une"
+).split()
+
+
+def _capitals() -> str:
+    """All upper-case letters as ranges of a character class."""
+    runs = groupby(enumerate(x for x in range(sys.maxunicode + 1) if chr(x).isupper() and chr(x).isalpha()), lambda x: x[1] - x[0])
+    return "".join(f"{chr(run[0][1])}-{chr(run[-1][1])}" for run in (list(x) for _, x in runs))
+
+
+#: A capital and further letters, with accents that stand as marks of their own, and parts joined by hyphen or apostrophe.
+_NAME_WORD = rf"[{_capitals()}](?:[^\W\d_]|[\u0300-\u036f])*+(?:['’-](?:[^\W\d_]|[\u0300-\u036f])++)*+"
 #: Openings of access keys of common services.
 KEY_OPENINGS = ("AKIA", "AIza", "ghp_", "glpat-", "sk_live_", "xoxb-", "eyJ")
 _CANDIDATES = {
-    "name": re.compile(rf"\b(?:{'|'.join(GIVEN_NAMES)}) [A-Z][a-z]+(?:-[A-Z][a-z]+)?\b"),
+    "name": re.compile(rf"(?<!\w)(?!(?:{'|'.join(_OPENINGS)})(?!\w)){_NAME_WORD}(?: {_NAME_WORD})*+"),
     "number": re.compile(r"(?<![A-Za-z0-9.])[0-9](?:[ ()./-]{0,2}[0-9]){6,}+(?![A-Za-z])"),
     "secret": re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"),
 }
@@ -104,11 +124,11 @@ def candidates(text: str, taken: list[Span]) -> Iterator[tuple[Span, tuple[int,
             letters = sum(x.isalpha() for x in span)
             quoted = before[-1:] in ("'", '"')
             form = {
-                "name": 2,
+                "name": 2 if " " in span else 0,
                 "number": 1 if re.fullmatch(r"\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}", span) else 2,
                 "secret": 1 if digits >= 4 and letters >= 4 else 0,
             }[kind]
-            listed = 1 if kind == "name" or span.startswith(KEY_OPENINGS) else 2
+            listed = 1 if (not _GIVEN.isdisjoint(span.split()) if kind == "name" else span.startswith(KEY_OPENINGS)) else 2
             near = 1 if _FOR.search(before) else 2
             other = 0 if _AGAINST.search(before) else 2
             variety = len(set(span.lower()))
@@ -137,17 +157,51 @@ def _likelihoods(votes: np.ndarray, weight: np.ndarray, rounds: int = 50) -> np.
     return likely
 
 
+def _name_likelihoods(votes: np.ndarray, weight: np.ndarray, rounds: int = 50) -> np.ndarray:
+    """The same for names. Most capitalised words are none, so a labeler's silence counts as well.
+
+    First reliabilities weigh as much as the corpus; without them the votes of
+    a corpus with few names would settle on any other difference between words.
+    """
+    prior, least, said = 0.2, weight.sum() + 1000, np.stack([votes == value for value in range(3)])
+    # How often a labeler says no, yes and nothing, of names and of other words.
+    first = np.array([[0.05, 0.45, 0.5], [0.3, 0.02, 0.68]])
+    rates = np.repeat(first[:, :, None], VOTES, 2)
+    for _ in range(rounds):
+        hit, false = ((said * np.log(rate)[:, None, :]).sum((0, 2)) for rate in rates)
+        likely = 1 / (1 + np.exp(np.clip(false - hit + np.log((1 - prior) / prior), -40, 40)))
+        for number, share in enumerate((weight * likely, weight * (1 - likely))):
+            rates[number] = ((said * share[None, :, None]).sum(1) + least * first[number][:, None]) / (share.sum() + least)
+    return likely
+
+
 def _features(signals: np.ndarray) -> np.ndarray:
     """One column for every value of every vote and feature, and a constant."""
     return np.hstack([*(np.eye(size)[signals[:, i]] for i, size in enumerate(_SIZES)), np.ones((len(signals), 1))])
 
 
 def train_span_classifier(counts: dict[tuple[int, ...], int]) -> np.ndarray:
-    """Weights of a logistic classifier, from how often each combination of votes and features occurs."""
+    """Weights of two logistic classifiers, for names and for the other kinds, from how often each signal occurs.
+
+    Capitalised words are so many that they would outvote the other kinds in one.
+    """
+    names = {signal: n for signal, n in counts.items() if signal[VOTES] == 0}
+    others = {signal: n for signal, n in counts.items() if signal[VOTES] != 0}
+    return np.stack([_train(names, _name_likelihoods), _train(others, _likelihoods)])
+
+
+def is_personal(signal: tuple[int, ...], weights: np.ndarray) -> bool:
+    """The decision of the classifier for the signal's kind."""
+    return bool(_features(np.array([signal]))[0] @ weights[min(1, signal[VOTES])] > 0)
+
+
+def _train(counts: dict[tuple[int, ...], int], likelihoods: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
     if not counts:
         return np.zeros(sum(_SIZES) + 1)
     signals, weight = np.array(sorted(counts)), np.array([counts[x] for x in sorted(counts)], float)
-    likely = _likelihoods(signals[:, :VOTES], weight)
+    likely = likelihoods(signals[:, :VOTES], weight)
+    if likelihoods is _name_likelihoods:
+        weight = np.log1p(weight)  # Or rare names would vanish among the many other words.
     x, weight = _features(signals), weight / weight.sum()
     weights = np.zeros(x.shape[1])
     for _ in range(25):
@@ -193,7 +247,7 @@ def find_personal_data(docs: DataFrame, weights: np.ndarray) -> DataFrame:
                 sure, more = base_spans(text), []
                 for found, signal in candidates(text, sure):
                     if signal not in known:
-                        known[signal] = bool(_features(np.array([signal]))[0] @ weights > 0)
+                        known[signal] = is_personal(signal, weights)
                     if known[signal]:
                         more.append(found)
                 base.append([dict(zip(("kind", "start", "end"), x, strict=True)) for x in sure])

@@ -4,7 +4,7 @@ import hashlib
 import os
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -147,6 +147,20 @@ def test_secrets_are_learned_from_votes(spark, nothing):
     assert personal_data.find_personal_data(nothing, personal_data.span_classifier(nothing)).count() == 0
 
 
+def test_names_outside_the_word_list_are_found():
+    # Made-up people.
+    said = {
+        "Dear Katherine Miller, thank you": "Katherine Miller", "we met Hans Müller there": "Hans Müller",
+        "ask Maria García now": "Maria García", "please call José Lopez": "José Lopez",
+    }
+    texts = [*said, *["The sea was calm. Then it rained in New York."] * 200]
+    counts = Counter(signal for text in texts for _, signal in personal_data.candidates(text, []))
+    weights = personal_data.train_span_classifier(counts)
+    for text in texts:
+        found = [text[start:end] for (_, start, end), signal in personal_data.candidates(text, []) if personal_data.is_personal(signal, weights)]
+        assert found == [said[text]] if text in said else not found
+
+
 def test_licence_families(spark):
     rows = [
         (1, "some text\nReleased under the MIT License."), (2, "Licensed under the Apache License, Version 2.0."),
