@@ -7,10 +7,11 @@ components and shorten paths, so long chains end in a logarithmic number of
 rounds whatever the order of their ids. At the end every node is linked to
 the smallest node of its component.
 
-Each step commits its result as Parquet in the shared folder and reads it
-back. That cuts the lineage, survives lost executors and gives the planner
-true sizes. Neighbourhood minima are partially aggregated and written before
-they are joined, so a node with very many links can be split over tasks.
+Each round commits its edges once as Parquet in the shared folder and reads them
+back. That cuts the lineage, survives lost executors and gives the planner true
+sizes. All rounds' tables are deleted at the end. Neighbourhood minima are
+partially aggregated. In large graphs they are written before they are joined,
+because adaptive execution splits a node with very many links only then.
 """
 
 from __future__ import annotations
@@ -18,14 +19,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.sources.store import new_location, write_parquet
+from leadflow.sources.store import new_location, scratch_folder, write_parquet
 
 
-def _star(links: DataFrame, folder: str, small: bool) -> DataFrame:
+#: From so many edges on, neighbourhood minima are written first.
+MANY_EDGES = 1_000_000
+
+
+def _star(links: DataFrame, folder: str, small: bool, many: bool) -> DataFrame:
     """One step over ``(u, v)`` rows, each meaning that ``v`` is a neighbour of ``u``."""
-    lowest = write_parquet(
-        links.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("low")), f"{folder}-low"
-    )
+    lowest = links.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("low"))
+    if many:
+        lowest = write_parquet(lowest, f"{folder}-low")
     joined = links.join(lowest, "u")
     if small:
         # u itself and its smaller neighbours move to the smallest of them.
@@ -42,23 +47,27 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     its own component. An empty edge table gives an empty result.
     """
     spark = edges.sparkSession
-    root = new_location(spark, "components")
     given = edges.select(F.col(left).alias("a"), F.col(right).alias("b")).dropna()
-    current = write_parquet(
-        given.select(F.greatest("a", "b").alias("v"), F.least("a", "b").alias("u")).distinct(), f"{root}/start"
-    )
-    loops = current.where("u = v").select("v")
-    current = current.where("u <> v")
-    state, rounds = None, 0
-    while True:
-        seen = current.agg(F.count("*"), F.expr("bit_xor(xxhash64(u, v))")).first()
-        if seen[0] == 0 or seen == state:
-            break
-        state, rounds = seen, rounds + 1
-        both = current.select("u", "v").union(current.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = _star(both, f"{root}/large-{rounds}", small=False)
-        current = _star(large.select(F.col("v").alias("u"), F.col("u").alias("v")), f"{root}/small-{rounds}", small=True)
-    members = current.select(F.col("v").alias("node"), F.col("u").alias("component"))
-    roots = current.select(F.col("u").alias("node"), F.col("u").alias("component"))
-    alone = loops.select(F.col("v").alias("node"), F.col("v").alias("component"))
-    return members.union(roots).union(alone).groupBy("node").agg(F.min("component").alias("component"))
+    with scratch_folder(spark, "components") as folder:
+        start = write_parquet(
+            given.select(F.greatest("a", "b").alias("v"), F.least("a", "b").alias("u")).distinct(), f"{folder}/start"
+        )
+        loops = start.where("u = v").select("v")
+        current, state, rounds = start.where("u <> v"), None, 0
+        while True:
+            seen = current.agg(F.count("*"), F.expr("bit_xor(xxhash64(u, v))")).first()
+            if seen[0] == 0 or seen == state:
+                break
+            state, rounds = seen, rounds + 1
+            both = current.select("u", "v").union(current.select(F.col("v").alias("u"), F.col("u").alias("v")))
+            many = seen[0] >= MANY_EDGES
+            large = _star(both, f"{folder}/large-{rounds}", small=False, many=many)
+            turned = large.select(F.col("v").alias("u"), F.col("u").alias("v"))
+            current = _star(turned, f"{folder}/small-{rounds}", small=True, many=many)
+        members = current.select(F.col("v").alias("node"), F.col("u").alias("component"))
+        roots = current.select(F.col("u").alias("node"), F.col("u").alias("component"))
+        alone = loops.select(F.col("v").alias("node"), F.col("v").alias("component"))
+        return write_parquet(
+            members.union(roots).union(alone).groupBy("node").agg(F.min("component").alias("component")),
+            new_location(spark, "component-members"),
+        )

@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,6 +43,20 @@ def new_location(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A fresh folder for the intermediate tables of one run of job ``name``, deleted at the end.
+
+    What the job returns must be written elsewhere before the folder goes.
+    """
+    folder = new_location(spark, name)
+    try:
+        yield folder
+    finally:
+        fs, path = _fs(spark, folder)
+        fs.delete(path, True)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
