@@ -1,9 +1,9 @@
 """A bitmap of hashed keys, to drop most rows without a partner before a shuffle.
 
-The bitmap has a fixed size, so it can be broadcast whatever the number of
-keys. It may let rows pass that have no partner, never the reverse: the join
-that follows decides. With very many keys it lets more rows pass and the join
-does more of the work.
+The bitmap has about sixteen bits a key, within a bound that lets it be broadcast.
+It may let rows pass that have no partner, never the reverse: the join that
+follows decides. Beyond the bound it lets more rows pass and the join does more
+of the work.
 """
 
 from __future__ import annotations
@@ -13,23 +13,28 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MARK_BITS = 23
+#: From 8 KB to 32 MB.
+LEAST_BITS, MOST_BITS = 16, 28
 
 
 def marked(keys: DataFrame, key_hash: Column) -> Broadcast:
-    """Broadcast bitmap with a bit set for the leading bits of every ``key_hash`` (bigint)."""
-    bit = F.shiftrightunsigned(key_hash, 64 - MARK_BITS)
+    """Broadcast bitmap with a bit set for the leading bits of every ``key_hash`` (bigint).
+
+    ``keys`` is read twice, so it should be a written table.
+    """
+    size = min(max((16 * keys.count()).bit_length(), LEAST_BITS), MOST_BITS)
+    bit = F.shiftrightunsigned(key_hash, 64 - size)
     words = (
         keys.select(F.shiftright(bit, 6).cast("int").alias("word"), bit.bitwiseAND(63).cast("int").alias("bit"))
         .groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
         .toArrow()
     )
-    bitmap = np.zeros(1 << MARK_BITS - 6, np.int64)
+    bitmap = np.zeros(1 << size - 6, np.int64)
     bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
     return keys.sparkSession.sparkContext.broadcast(bitmap.view(np.uint64))
 
 
 def hits(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether each 64-bit hash has its bit set."""
-    bit = hashes.view(np.uint64) >> np.uint64(64 - MARK_BITS)
+    bit = hashes.view(np.uint64) >> np.uint64(64 - (len(bitmap).bit_length() + 5))
     return (bitmap[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)

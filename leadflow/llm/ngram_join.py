@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from leadflow.llm.blocks import LOWER, SPACED, distinct_in_rows, lists, mix, runs, shingles, span_hashes, text_blocks
 from leadflow.llm.marks import hits, marked
 from leadflow.operators.components import connected_components
-from leadflow.sources.store import new_location, write_parquet
+from leadflow.sources.store import new_location, scratch_folder, write_parquet
 
 COUNTER_BITS = 18
 #: 64-bit words of the sketch that candidates are found with, and of the one that long texts need.
@@ -117,35 +117,40 @@ def _least_shared(percent: int) -> Column:
 
 
 def _may_link(percent: int) -> Column:
-    """Length, positional and suffix filter of a candidate pair with columns ``a`` and ``b``."""
+    """Length and positional filter of a candidate pair with columns ``a`` and ``b``."""
     n_a, n_b = F.col("a.n"), F.col("b.n")
-    shared = _least_shared(percent)
     around = F.least("a.place", "b.place") + 1 + F.least(n_a - F.col("a.place"), n_b - F.col("b.place")) - 1
-    differing = sum((
-        F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(SKETCH_WORDS)
-    ), F.lit(0))
-    return (
-        (F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * percent)
-        & (around >= shared)
-        & (differing <= n_a + n_b - 2 * shared)
-    )
+    return (F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * percent) & (around >= _least_shared(percent))
 
 
-def _pairs(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
-    """Distinct ``(low, high)`` ids of rows that share a prefix n-gram, differ in component and may link."""
-    return (
+def _pairs(left: DataFrame, right: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """Distinct ``(low, high)`` ids of rows that share a prefix n-gram, differ in component and may link.
+
+    The sketches of both sets are looked up once for each pair (suffix filter).
+    """
+    met = (
         left.alias("a").join(right.alias("b"), F.expr("a.gram = b.gram and a.component <> b.component") & _may_link(percent))
         .select(F.least("a.id", "b.id").alias("low"), F.greatest("a.id", "b.id").alias("high")).distinct()
     )
+    sets = {
+        side: signed.select(F.col("doc_id").alias(side), F.struct("n", "sketch").alias(name))
+        for side, name in (("low", "a"), ("high", "b"))
+    }
+    differing = sum((
+        F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(SKETCH_WORDS)
+    ), F.lit(0))
+    return (
+        met.join(sets["low"], "low").join(sets["high"], "high")
+        .where(differing <= F.expr("a.n + b.n") - 2 * _least_shared(percent)).select("low", "high")
+    )
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int, folder: str) -> DataFrame:
     """The pairs whose whole sets are similar enough.
 
     A wide sketch of both sets first drops the pairs of long texts that the
     small one let pass, so that texts are sent for little but true links.
     """
-    spark = docs.sparkSession
     paired = marked(pairs.select(F.explode(F.array("low", "high")).alias("id")), F.xxhash64("id"))
 
     def only_paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,7 +179,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
         docs.select(F.col("doc_id").alias("id"), "text", F.xxhash64("doc_id")).mapInArrow(
             only_paired, "id long, text string, n long, wide array<long>"
         ),
-        new_location(spark, "paired-texts"),
+        f"{folder}-texts",
     )
     differing = F.aggregate(
         F.zip_with("a.wide", "b.wide", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x
@@ -183,7 +188,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
         pairs.join(texts.select(F.col("id").alias("low"), F.struct("n", "wide").alias("a")), "low")
         .join(texts.select(F.col("id").alias("high"), F.struct("n", "wide").alias("b")), "high")
         .where(differing <= F.expr("a.n + b.n") - 2 * _least_shared(percent)).select("low", "high"),
-        new_location(spark, "likely-pairs"),
+        f"{folder}-likely",
     )
     return (
         likely.join(texts.select(F.col("id").alias("low"), F.col("text").alias("x")), "low")
@@ -197,70 +202,65 @@ def ngram_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
 
     ``component_id`` is the smallest ``doc_id`` that links lead to, the
     document's own included. ``doc_id`` must be unique and not null. Other
-    columns are ignored; an empty table gives an empty result.
+    columns are ignored; an empty table gives an empty result. Intermediate
+    tables are deleted once the result is written.
     """
     spark = docs.sparkSession
-    folder = new_location(spark, "ngram-join")
-    signed = write_parquet(ngram_signatures(docs, size, percent), f"{folder}/signed")
-
-    equal = write_parquet(
-        signed.where("n > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-        .where("copies > 1").drop("copies"),
-        f"{folder}/equal",
-    )
-    owned = signed.select("doc_id", "n", "set_a", "set_b").join(equal, ["set_a", "set_b"], "left").select(
-        "doc_id", "n", F.when(F.col("n") > 0, F.col("first")).alias("first")
-    )
-    owned = write_parquet(owned.withColumn("first", F.coalesce("first", "doc_id")), f"{folder}/owned")
-
-    one_each = signed.join(owned.where("first <> doc_id").select("doc_id"), "doc_id", "left_anti")
-    postings = one_each.select(
-        F.col("doc_id").alias("id"), F.col("n").cast("int").alias("n"), F.posexplode("prefix").alias("place", "gram")
-    )
-    shared = write_parquet(
-        postings.groupBy("gram").agg(F.count("*").alias("docs")).where("docs > 1"), f"{folder}/shared"
-    )
-    postings = write_parquet(postings.join(shared.select("gram"), "gram"), f"{folder}/postings")
-    sketches = signed.select(F.col("doc_id").alias("id"), "sketch").join(postings.select("id").distinct(), "id", "left_semi")
-    postings = write_parquet(
-        postings.join(sketches, "id").withColumn("component", F.col("id")), f"{folder}/sketched"
-    )
-
-    # Each n-gram has its own leaders, so that a document meets many of them.
-    fields = F.struct("id", "n", "place", "sketch", "component")
-    leaders = write_parquet(
-        postings.groupBy("gram").agg(*[
-            F.min(F.struct(F.xxhash64(F.pmod("gram", F.lit(LOTS)), "id", F.lit(seed)).alias("lot"), fields.alias("row"))).alias(f"l{seed}")
-            for seed in range(LEADERS)
-        ]).select("gram", F.explode(F.array_distinct(F.array(*[f"l{seed}.row" for seed in range(LEADERS)]))).alias("row"))
-        .select("gram", "row.*"),
-        f"{folder}/leaders",
-    )
-    tried = write_parquet(_pairs(postings, leaders, percent), f"{folder}/tried")
-    links = write_parquet(_verified(tried, docs, size, percent), f"{folder}/links")
-
-    grown = connected_components(links, "low", "high")
-    labelled = write_parquet(
-        postings.drop("component").join(grown.withColumnRenamed("node", "id"), "id", "left")
-        .withColumn("component", F.coalesce("component", "id")),
-        f"{folder}/labelled",
-    )
-    sizes = labelled.groupBy("gram", "component").agg(F.count("*").alias("docs"))
-    split = write_parquet(
-        sizes.groupBy("gram").agg(F.count("*").alias("parts"), F.max(F.struct("docs", "component")).alias("top"))
-        .where("parts > 1").select("gram", F.col("top.component").alias("major")),
-        f"{folder}/split",
-    )
-    open_rows = labelled.join(split, "gram")
-    outside = open_rows.where("component <> major")
-    rest = _pairs(outside, open_rows, percent).join(tried, ["low", "high"], "left_anti")
-    rest = write_parquet(rest, f"{folder}/rest")
-    more = write_parquet(_verified(rest, docs, size, percent), f"{folder}/more")
-
-    final = connected_components(links.union(more), "low", "high")
-    return owned.join(final.withColumnRenamed("node", "first"), "first", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "first").alias("component_id")
-    )
+    with scratch_folder(spark, "ngram-join") as folder:
+        signed = write_parquet(ngram_signatures(docs, size, percent), f"{folder}/signed")
+
+        equal = write_parquet(
+            signed.where("n > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+            .where("copies > 1").drop("copies"),
+            f"{folder}/equal",
+        )
+        owned = signed.select("doc_id", "n", "set_a", "set_b").join(equal, ["set_a", "set_b"], "left").select(
+            "doc_id", "n", F.when(F.col("n") > 0, F.col("first")).alias("first")
+        )
+        owned = write_parquet(owned.withColumn("first", F.coalesce("first", "doc_id")), f"{folder}/owned")
+
+        one_each = signed.join(owned.where("first <> doc_id").select("doc_id"), "doc_id", "left_anti")
+        postings = one_each.select(
+            F.col("doc_id").alias("id"), F.col("n").cast("int").alias("n"), F.posexplode("prefix").alias("place", "gram")
+        )
+        shared = write_parquet(
+            postings.groupBy("gram").agg(F.count("*").alias("docs")).where("docs > 1").select("gram"), f"{folder}/shared"
+        )
+        postings = write_parquet(postings.join(shared, "gram"), f"{folder}/postings").withColumn("component", F.col("id"))
+
+        # Each n-gram has its own leaders, so that a document meets many of them.
+        fields = F.struct("id", "n", "place")
+        leaders = (
+            postings.groupBy("gram").agg(*[
+                F.min(F.struct(F.xxhash64(F.pmod("gram", F.lit(LOTS)), "id", F.lit(seed)).alias("lot"), fields.alias("row"))).alias(f"l{seed}")
+                for seed in range(LEADERS)
+            ]).select("gram", F.explode(F.array_distinct(F.array(*[f"l{seed}.row" for seed in range(LEADERS)]))).alias("row"))
+            .select("gram", "row.*", F.col("row.id").alias("component"))
+        )
+        tried = write_parquet(_pairs(postings, leaders, signed, percent), f"{folder}/tried")
+        links = write_parquet(_verified(tried, docs, size, percent, f"{folder}/first"), f"{folder}/links")
+
+        grown = connected_components(links, "low", "high").withColumnRenamed("node", "id")
+        labelled = postings.drop("component").join(grown, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        split = write_parquet(
+            labelled.groupBy("gram", "component").agg(F.count("*").alias("docs"))
+            .groupBy("gram").agg(F.count("*").alias("parts"), F.max(F.struct("docs", "component")).alias("top"))
+            .where("parts > 1").select("gram", F.col("top.component").alias("major")),
+            f"{folder}/split",
+        )
+        open_rows = labelled.join(split, "gram")
+        outside = open_rows.where("component <> major")
+        rest = _pairs(outside, open_rows, signed, percent).join(tried, ["low", "high"], "left_anti")
+        rest = write_parquet(rest, f"{folder}/rest")
+        more = write_parquet(_verified(rest, docs, size, percent, f"{folder}/second"), f"{folder}/more")
+
+        final = connected_components(links.union(more), "low", "high")
+        return write_parquet(
+            owned.join(final.withColumnRenamed("node", "first"), "first", "left").select(
+                "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "first").alias("component_id")
+            ),
+            new_location(spark, "near-copies"),
+        )
 
 
 def near_duplicate_components(spark: SparkSession, base_dir: str) -> DataFrame:
