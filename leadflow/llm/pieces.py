@@ -325,6 +325,22 @@ def encode_documents(docs: DataFrame, pieces: Pieces, chunk: int = CHUNK) -> Dat
     return texts.where(~is_long).mapInArrow(encode, "doc_id long, ids array<int>, exact boolean").union(traced)
 
 
+def decode_documents(encoded: DataFrame, pieces: Pieces) -> DataFrame:
+    """``doc_id, text``: the texts of ``doc_id, ids``, without the space that leads every encoded text.
+
+    Null and empty lists give an empty text; every row is decoded, repeated ones too.
+    """
+    shared = encoded.sparkSession.sparkContext.broadcast((pieces.ids, pieces.scores, pieces.bytes_from))
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = Pieces(*shared.value)
+        for batch in batches:
+            texts = [own.decode(ids)[1:] if ids else "" for ids in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["doc_id", "text"])
+
+    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, text string")
+
+
 def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     """Piece ids of all documents, with their number and whether they decode to the same text."""
     encoded = encode_documents(spark.read.parquet(f"{base_dir}/documents.parquet"), load_pieces())

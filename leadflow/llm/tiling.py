@@ -82,8 +82,9 @@ def tiles(item: np.ndarray, text: np.ndarray, least: int) -> list[tuple[int, int
 def contamination(docs: DataFrame, benchmark: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, item_id, n_words, n_covered, n_tiles``: documents with at least ``percent`` of an item's words under tiles.
 
-    Tiles have ``size`` words or more; items of fewer words are never reported,
-    null and empty texts hold nothing. Equal items are reported each.
+    Tiles have ``size`` words or more; an item of fewer words is one tile and must
+    stand in the text whole. Null and empty texts and items hold nothing. Equal
+    items and repeated documents are reported each. Very long texts are read whole.
     """
     spark = docs.sparkSession
     folder = new_location(spark, "contamination")
@@ -94,7 +95,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, size: int = 5, percent:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for low, high, words, rows in _words(batch.column(1)):
-                seeds, owners = shingles(words, rows, size, whole_short=False)
+                seeds, owners = shingles(words, rows, size)
                 total = np.bincount(rows, minlength=high - low)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(seeds.view(np.int64)), pa.array(ids[low + owners]), pa.array(total[owners])],
@@ -103,12 +104,14 @@ def contamination(docs: DataFrame, benchmark: DataFrame, size: int = 5, percent:
 
     seeds = write_parquet(items.mapInArrow(item_seeds, "seed long, item_id long, n_words long"), f"{folder}/seeds")
     known = marked(seeds, F.col("seed"))
+    # Seeds have fewer words only where an item has.
+    sizes = [size, *(row.n_words for row in seeds.where(F.col("n_words") < size).select("n_words").distinct().collect())]
 
     def doc_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for low, _, words, rows in _words(batch.column(1)):
-                found, owners = shingles(words, rows, size, whole_short=False)
+                found, owners = map(np.concatenate, zip(*(shingles(words, rows, n, whole_short=False) for n in sizes), strict=True))
                 kept = hits(known.value, found)
                 found, owners = distinct_in_rows(found[kept], owners[kept])
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(ids[low + owners])], ["seed", "doc_id"])
@@ -134,7 +137,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, size: int = 5, percent:
                 for low, high, words, rows in _words(found.field("item")):
                     for number in range(high - low):
                         item = words[rows == number]
-                        marks = tiles(item, text, size)
+                        marks = tiles(item, text, min(size, len(item)))
                         covered = sum(n for _, _, n in marks)
                         if covered * 100 >= len(item) * percent:
                             out.append((batch.column(0)[row].as_py(), found.field("item_id")[low + number].as_py(), len(item), covered, len(marks)))

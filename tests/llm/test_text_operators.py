@@ -84,9 +84,11 @@ def test_reordered_benchmark_item_is_found(spark, nothing):
         (1, "Intro. " + " ".join(item)), (2, " ".join([*item[20:], "and", *item[:20]])), (3, " ".join(item[:20])),
         (4, " ".join(item[::-1])), (5, None), (6, ""),
     ]
-    bench = spark.createDataFrame([(9, " ".join(item).upper()), (10, "too short"), (11, None)], "item_id long, text string")
+    rows += [(7, "It was Too short."), (8, "short, too"), (8, "too short")]
+    bench = spark.createDataFrame([(9, " ".join(item).upper()), (10, "too short"), (11, None), (12, " ")], "item_id long, text string")
     got = tiling.contamination(spark.createDataFrame(rows, "doc_id long, text string"), bench).collect()
-    assert sorted((r.doc_id, r.item_id, r.n_covered, r.n_tiles) for r in got) == [(1, 9, 40, 1), (2, 9, 40, 2)]
+    assert sorted((r.doc_id, r.item_id, r.n_covered, r.n_tiles) for r in got if r.doc_id != 8) == [(1, 9, 40, 1), (2, 9, 40, 2), (7, 10, 2, 1)]
+    assert {(r.doc_id, r.item_id) for r in got if r.doc_id == 8} == {(8, 10)}
     assert tiling.contamination(nothing, bench).count() == 0
 
 
@@ -103,15 +105,28 @@ def test_site_lines(spark, nothing):
     assert site_lines.drop_boilerplate(nothing).count() == 0
 
 
+def test_small_sites_lose_lines_of_all_their_pages(spark):
+    rows = [(i, f"menu\nbody {i}\n{'rare' if i < 3 else 'x'}", "small", 7, "d") for i in range(4)] + [(9, "menu\nalone", "one", 7, "d")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, dropped_lines long, _drop string")
+    got = site_lines.drop_boilerplate(df)
+    assert sorted(got.columns) == sorted(df.columns)
+    assert {r.doc_id: (r.text, r.dropped_lines, r["_drop"]) for r in got.collect()} == {
+        **{i: (f"body {i}\n{'rare' if i < 3 else 'x'}", 1, "d") for i in range(4)}, 9: ("menu\nalone", 0, "d"),
+    }
+
+
 def test_pieces_decode_exactly_and_equal_the_library(docs, nothing, texts):
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     for chunk in (pieces.CHUNK, 700):
-        for row in pieces.encode_documents(docs, pieces.load_pieces(), chunk).collect():
+        encoded = pieces.encode_documents(docs, pieces.load_pieces(), chunk).cache()
+        for row in encoded.collect():
             text = texts[row.doc_id] or ""
             assert row.exact
             assert "▁" in text or row.ids == model.encode(text)
+        decoded = {r.doc_id: r.text for r in pieces.decode_documents(encoded, pieces.load_pieces()).collect()}
+        assert decoded == {i: text or "" for i, text in enumerate(texts)}
     assert pieces.encode_documents(nothing, pieces.load_pieces()).count() == 0
 
 
