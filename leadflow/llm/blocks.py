@@ -1,7 +1,7 @@
 """Words and fingerprints of many texts at once, as numpy arrays.
 
 The text operators run inside ``mapInArrow``. They view the UTF-8 bytes of an
-Arrow column directly and work on blocks of about a megabyte, so that memory
+Arrow column directly and work on blocks of a quarter megabyte, so that memory
 is bounded by the block (or by one text, if that is longer).
 """
 
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX1, _MIX2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
