@@ -9,6 +9,7 @@ aggregate per (campaign, contact) first and then per campaign.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,6 +105,90 @@ def sold_contact_attribution(contacts: DataFrame, touches: DataFrame) -> DataFra
     )
 
 
+START, SALE, LOST = "(start)", "(sale)", "(lost)"
+
+
+def path_steps(contacts: DataFrame, touches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Steps of all message paths, as ``origin, target, steps``, and ``campaign_key, contacts``.
+
+    A path leads from the start over a contact's dated touches to a sale or a
+    loss. Of buyers only touches up to the day of the sale count. Neighbouring
+    touches meet by their position, so a contact with very many touches is
+    spread over all tasks.
+    """
+    outcome = contacts.select("dealid", "salesdate")
+    counted = touches.join(outcome, "dealid").where("salesdate is null or to_date(date_sent) <= salesdate")
+    sequence = write_parquet(
+        touch_sequence(counted).join(outcome, "dealid").withColumn("sold", F.col("salesdate").isNotNull()),
+        new_location(contacts.sparkSession, "message-paths"),
+    )
+    here = sequence.select("dealid", "position", F.col("campaign_key").alias("target"))
+    before = sequence.select("dealid", (F.col("position") + 1).alias("position"), F.col("campaign_key").alias("origin"))
+    steps = here.join(before, ["dealid", "position"], "left").select(F.coalesce("origin", F.lit(START)).alias("origin"), "target")
+    ends = sequence.where("recency = 1").select(
+        F.col("campaign_key").alias("origin"), F.when(F.col("sold"), SALE).otherwise(LOST).alias("target")
+    )
+    reached = sequence.groupBy("campaign_key", "dealid").agg(F.lit(1)).groupBy("campaign_key").agg(F.count("*").alias("contacts"))
+    return steps.union(ends).groupBy("origin", "target").agg(F.count("*").alias("steps")), reached
+
+
+def _visits(chances: np.ndarray) -> np.ndarray:
+    """How often a walk from each state comes to each other one, itself included, before it ends.
+
+    This inverts ``1 - chances`` by elimination. Such a matrix needs no pivots.
+    ``numpy.linalg`` is avoided, as its threads can hang once the process has started a JVM.
+    """
+    size = len(chances)
+    table = np.hstack([np.eye(size) - chances, np.eye(size)])
+    for row in range(size):
+        table[row] /= table[row, row]
+        factors = table[:, row].copy()
+        factors[row] = 0
+        table -= factors[:, None] * table[row]
+    return table[:, size:]
+
+
+def removal_effects(steps: list[tuple[str, str, int]]) -> dict[str, float | None]:
+    """For each campaign, the share of sales lost if every step into it led to a loss; None if nothing sold.
+
+    ``steps`` are counted steps of an absorbing Markov chain. A walk loses its
+    sale by a removal exactly if it would have come to the campaign and gone on
+    to a sale, so one inverse matrix answers for all campaigns.
+    """
+    places = {name: i for i, name in enumerate(sorted({origin for origin, _, _ in steps}))}
+    chances, sale = np.zeros((len(places), len(places))), np.zeros(len(places))
+    for origin, target, n in steps:
+        if target in places:
+            chances[places[origin], places[target]] = n
+        elif target == SALE:
+            sale[places[origin]] = n
+    leaving = np.zeros(len(places))
+    np.add.at(leaving, [places[origin] for origin, _, _ in steps], [n for _, _, n in steps])
+    campaigns = [name for name in places if name != START]
+    if not sale.any():
+        return dict.fromkeys(campaigns)
+    visits = _visits(chances / leaving[:, None])
+    to_sale = (visits * (sale / leaving)).sum(1)
+    first = places[START]
+    effects = visits[first] / np.diag(visits) * to_sale / to_sale[first]
+    return {name: float(x) if (x := effects[places[name]]) >= 1e-12 else 0.0 for name in campaigns}
+
+
+def attribution_markov(contacts: DataFrame, touches: DataFrame) -> DataFrame:
+    """Per campaign on a message path: contacts, removal effect and its share of all sold paths.
+
+    Campaigns come from small reference tables. Only the counted steps between
+    them reach the Spark driver.
+    """
+    steps, reached = path_steps(contacts, touches)
+    rows = [tuple(row) for row in steps.collect()]
+    effects = removal_effects(rows)
+    sold, total = sum(n for _, target, n in rows if target == SALE), sum(x or 0.0 for x in effects.values())
+    credit = [(name, x, sold * x / total if x is not None and total else None) for name, x in effects.items()]
+    found = contacts.sparkSession.createDataFrame(credit, "campaign_key string, removal_effect double, credit double")
+    return reached.join(found, "campaign_key").select("campaign_key", "contacts", "removal_effect", "credit")
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a folder of dumps
 
@@ -148,6 +233,11 @@ def run_sold_contact_attribution(spark: SparkSession, base_dir: str) -> DataFram
     return sold_contact_attribution(contact_merge(t.deals), touches)
 
 
+def run_attribution_markov(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return attribution_markov(contact_merge(t.deals), touch_table(t))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB)
 

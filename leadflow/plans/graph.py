@@ -22,7 +22,7 @@ from leadflow.functions import sqltext as S
 from leadflow.functions.clean import clean_email, parse_ymd, ymd_midnight
 from leadflow.operators.core import empty_like, insert_new, top_per_key, upsert_latest
 from leadflow.plans.leads import MARKETING_LEADS_SQL, lead_columns
-from leadflow.sources.store import committed_step, new_location, write_parquet
+from leadflow.sources.store import committed_step, new_location, run_location, write_parquet
 from leadflow.sources.tables import Tables
 
 EDGE_KEY = ["dealid", "type", "dispid"]
@@ -126,7 +126,7 @@ def sms_drops(manifest: DataFrame) -> DataFrame:
         F.col("Version").alias("version"),
         F.col("Text").alias("text"),
         F.col("Image").alias("image"),
-        parse_ymd("Date").alias("date"),
+        F.col("Date").alias("date"),
         ymd_midnight("Date").alias("date_sent"),
         "Filename",
     )
@@ -142,13 +142,18 @@ def tag_recipients(drops: DataFrame, recipients: DataFrame, contacts: DataFrame)
 
 
 def sms_campaign_load(manifest: DataFrame, recipients: DataFrame, contacts: DataFrame):
-    """(campaigns, touches) of the SMS drops."""
+    """(campaigns, touches) of the SMS drops.
+
+    Campaigns are the distinct manifest rows, whatever their files. Where rows of
+    one campaign and date differ in their text, a recipient still has one touch,
+    with the first text in order.
+    """
     drops = sms_drops(manifest)
-    campaigns = drops.drop("Filename", "date_sent").dropDuplicates(["campaign_key"])
+    campaigns = drops.drop("Filename", "date_sent").distinct()
     touches = (
         tag_recipients(drops, recipients, contacts)
-        .select("dealid", "campaign_key", "name", "version", "text", "date_sent")
-        .distinct()
+        .groupBy("dealid", "campaign_key", "date_sent").agg(F.min(F.struct("text", "version", "name")).alias("drop"))
+        .select("dealid", "campaign_key", "drop.name", "drop.version", "drop.text", "date_sent")
     )
     return campaigns, touches
 
@@ -425,7 +430,7 @@ def run_engagement_update(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_touch_table_build(spark: SparkSession, base_dir: str) -> DataFrame:
-    return build_touch_table(spark, Tables(spark, base_dir), new_location(spark, "touch_table_build"))
+    return build_touch_table(spark, Tables(spark, base_dir), run_location(spark, "touch_table_build", base_dir))
 
 
 def run_campaign_delete(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -467,10 +472,13 @@ QUALIFY row_number() OVER (PARTITION BY dealid, type, dispid ORDER BY exported_a
 """
 
 SMS_TOUCHES_SQL = f"""
-SELECT DISTINCT r.dealid, 'sms|' || m.Name || '|' || coalesce(m.Version, '') AS campaign_key, m.Name AS name,
+SELECT r.dealid, 'sms|' || m.Name || '|' || coalesce(m.Version, '') AS campaign_key, m.Name AS name,
   m.Version AS version, m.Text AS text, {S.ymd('m.Date')}::TIMESTAMP AS date_sent
 FROM drop_recipients r JOIN (SELECT DISTINCT * FROM drop_manifest WHERE channel = 'sms') m ON m.Filename = r.Filename
 WHERE r.dealid IN (SELECT dealid FROM deals)
+QUALIFY row_number() OVER (
+  PARTITION BY r.dealid, campaign_key, date_sent ORDER BY m.Text NULLS FIRST, m.Version NULLS FIRST
+) = 1
 """
 
 MAIL_TOUCHES_SQL = f"""
@@ -522,7 +530,7 @@ SELECT * FROM ({TOUCH_TABLE_BUILD_SQL}) WHERE name IS NULL OR name <> {S.q(CAMPA
 
 _SMS_CAMPAIGNS_SQL = f"""
 SELECT DISTINCT 'sms|' || Name || '|' || coalesce(Version, '') AS campaign_key, 'sms' AS type, Name AS name,
-  Version AS version, Text AS text, Image AS image, {S.ymd('Date')} AS date
+  Version AS version, Text AS text, Image AS image, Date AS date
 FROM drop_manifest WHERE channel = 'sms'
 """
 _MAIL_CAMPAIGNS_SQL = "SELECT DISTINCT 'mail|' || Name AS campaign_key, 'mail' AS type, Name AS name FROM drop_manifest WHERE channel = 'mail'"

@@ -6,8 +6,8 @@ stopped at any point (a lost driver, a failed stage) is restarted with
 the same run folder and redoes only the steps that had not committed.
 
 Order: type the deal dump, enrich dispos, build the lead table, load
-contacts, dispo types and edges, campaigns and touches, then the audiences
-and suppression lists, the stage reports (and the published headerless
+contacts, dispo types and edges, campaigns, persons, inbound contacts and
+touches, then the audiences and suppression lists, the stage reports (and the published headerless
 export), the campaign reports, the attribution credits and the propensity
 scores of open leads.
 """
@@ -19,9 +19,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.plans import attribution, audiences, dispos, graph, leads, propensity, reports, stages
+from leadflow.plans import (
+    attribution, audiences, dispos, drops, graph, identity, inbound, leads, outcomes, propensity, reports, stages,
+)
 from leadflow.sources.files import read_csv
-from leadflow.sources.store import committed_step, is_committed, new_location
+from leadflow.sources.store import committed_step, is_committed, run_location
 from leadflow.sources.tables import Tables
 
 
@@ -44,6 +46,9 @@ def nightly_refresh(spark: SparkSession, base_dir: str, run_dir: str) -> DataFra
     step("dispo_types", lambda: graph.dispo_type_merge(t.dispos))
     edges = step("dispo_edges", lambda: graph.dispo_edges(t.dispos))
     step("campaigns", lambda: graph.campaign_table(t))
+    step("persons", lambda: identity.person_master(t.deals, identity.contact_identity_clusters(t.deals)))
+    step("form_leads", lambda: leads.form_leads(t.inbound_contacts))
+    step("inbound_matches", lambda: inbound.inbound_match(t.inbound_contacts, t.deals))
 
     def build_touches() -> DataFrame:
         drops = graph.drop_touches(t.drop_manifest, t.drop_recipients, contacts.select("dealid"))
@@ -67,6 +72,17 @@ def nightly_refresh(spark: SparkSession, base_dir: str, run_dir: str) -> DataFra
     step("last_message", lambda: reports.last_message(contacts, touches))
     step("campaign_reach_summary", lambda: reports.campaign_reach_summary(contacts, touches))
     step("sold_contact_attribution", lambda: attribution.sold_contact_attribution(contacts, touches))
+    step("sold_email_touches", lambda: reports.sold_email_touches(contacts, edges, touches))
+    step("sales_activity", lambda: reports.sales_activity(contacts, edges))
+    step("new_lead_activity", lambda: reports.new_lead_activity(contacts, edges))
+    step("period_campaigns", lambda: reports.period_campaigns(contacts, touches))
+    sms = step("sms_touches", lambda: graph.sms_campaign_load(t.drop_manifest, t.drop_recipients, contacts)[1])
+    step("post_campaign_closes", lambda: reports.post_campaign_closes(contacts, edges, sms))
+    step("drop_lift", lambda: drops.drop_lift(contacts, touches.where("type in ('sms', 'mail')")))
+    step("agent_conversion_after_contact", lambda: outcomes.agent_conversion_after_contact(t.dispos, t.agents, t.deals))
+    step("time_to_sale_curve", lambda: outcomes.time_to_sale_curve(t.deals))
+    step("monthly_business_review", lambda: outcomes.monthly_business_review(contacts, edges, touches))
+    step("attribution_markov", lambda: attribution.attribution_markov(contacts, touches))
     sequence = step("touch_sequence", lambda: attribution.touch_sequence(touches))
 
     def all_credits() -> DataFrame:
@@ -92,4 +108,4 @@ def nightly_refresh(spark: SparkSession, base_dir: str, run_dir: str) -> DataFra
 
 
 def run_nightly_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    return nightly_refresh(spark, base_dir, new_location(spark, "nightly_refresh"))
+    return nightly_refresh(spark, base_dir, run_location(spark, "nightly_refresh", base_dir))

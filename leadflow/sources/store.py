@@ -10,6 +10,7 @@ long plan.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -43,6 +44,30 @@ def new_location(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"
 
 
+def lasting_location(spark: SparkSession, name: str, base_dir: str) -> str:
+    """The folder where job ``name`` keeps its tables on the dumps of ``base_dir`` from run to run.
+
+    It lies in the folder that ``spark.checkpoint.dir`` names, not in the one
+    that each session makes for itself there.
+    """
+    root = spark.conf.get(CHECKPOINT_CONF, None) or shared_dir(spark)
+    return f"{root.rstrip('/')}/{name}/{hashlib.sha256(base_dir.rstrip('/').encode()).hexdigest()[:32]}"
+
+
+def run_location(spark: SparkSession, name: str, base_dir: str) -> str:
+    """The folder of one run of job ``name`` over the dumps of ``base_dir`` as they are now.
+
+    A stopped run is found again and taken up as long as the dumps are the same;
+    new or changed dumps start a new run.
+    """
+    fs, path = _fs(spark, base_dir)
+    state = []
+    for found in fs.listStatus(path):
+        size = fs.getContentSummary(found.getPath())
+        state.append((found.getPath().getName(), found.getModificationTime(), size.getLength(), size.getFileCount()))
+    return f"{lasting_location(spark, name, base_dir)}/{hashlib.sha256(repr(sorted(state)).encode()).hexdigest()[:32]}"
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
     """A fresh folder for the intermediate tables of one run of job ``name``, deleted at the end.

@@ -8,8 +8,11 @@ way, and column pruning and filter pushdown reach the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from leadflow.sources.files import CSV_READ_OPTIONS
+
 _S = "string"
 _L = "bigint"
 _TS = "timestamp_ntz"
@@ -92,21 +95,14 @@ def read_csv_dump(
 ) -> DataFrame:
     """Read a headered CSV dump by header name and cast to the declared schema.
 
-    Values are read as text and cast with ``try_cast``, so one malformed
-    cell becomes NULL instead of failing the job. ``multiline`` handles
-    quoted line breaks but makes each file a single split, so it is off
-    unless needed.
+    Texts come back as they are: padding, quotes and backslashes are kept, an
+    unquoted empty field is NULL and a quoted one is an empty text. Other values
+    are cast with ``try_cast``, so one malformed cell becomes NULL instead of
+    failing the job. ``multiline`` handles quoted line breaks but makes each
+    file a single split, so it is off unless needed.
     """
-    from pyspark.sql import functions as F
-
     schema = schema_of(name)
-    raw = (
-        spark.read.option("header", True)
-        .option("encoding", encoding)
-        .option("escape", '"')
-        .option("multiLine", multiline)
-        .csv(path)
-    )
+    raw = spark.read.options(header=True, encoding=encoding, multiLine=multiline, **CSV_READ_OPTIONS).csv(path)
     cols = []
     for f in schema.fields:
         if f.name in raw.columns:

@@ -30,7 +30,7 @@ from leadflow.functions.clean import parse_ymd
 from leadflow.operators.core import top_per_key
 from leadflow.operators.relational import count_pivot
 from leadflow.plans.graph import EDGE_KEY, dispo_edge_batch, is_read_flag
-from leadflow.sources.store import _fs, committed_step, is_committed, new_location, path_exists
+from leadflow.sources.store import _fs, committed_step, is_committed, lasting_location, path_exists
 from leadflow.sources.tables import Tables, schema_of, table_path
 
 EPOCH = "epoch"
@@ -340,31 +340,31 @@ def compact_stream(spark: SparkSession, root: str, name: str) -> int | None:
 
 
 # ---------------------------------------------------------------------------
-# Jobs over a folder of dumps: each runs its stream in a fresh folder
+# Jobs over a folder of dumps: each goes on from the last micro-batch it committed for that folder
 
 
 def run_current_stage_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return current_stage_stream(spark, base_dir, new_location(spark, "current_stage_stream"))
+    return current_stage_stream(spark, base_dir, lasting_location(spark, "current_stage_stream", base_dir))
 
 
 def run_dispo_stream_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dispo_stream_counts(spark, base_dir, new_location(spark, "dispo_stream_counts"))
+    return dispo_stream_counts(spark, base_dir, lasting_location(spark, "dispo_stream_counts", base_dir))
 
 
 def run_dispo_update_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dispo_update_stream(spark, base_dir, new_location(spark, "dispo_update_stream"))
+    return dispo_update_stream(spark, base_dir, lasting_location(spark, "dispo_update_stream", base_dir))
 
 
 def run_engagement_stream_state(spark: SparkSession, base_dir: str) -> DataFrame:
-    return engagement_stream_state(spark, base_dir, new_location(spark, "engagement_stream_state"))
+    return engagement_stream_state(spark, base_dir, lasting_location(spark, "engagement_stream_state", base_dir))
 
 
 def run_last_dispo_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return last_dispo_stream(spark, base_dir, new_location(spark, "last_dispo_stream"))
+    return last_dispo_stream(spark, base_dir, lasting_location(spark, "last_dispo_stream", base_dir))
 
 
 def run_daily_dispo_volume(spark: SparkSession, base_dir: str) -> DataFrame:
-    return daily_dispo_volume(spark, base_dir, new_location(spark, "daily_dispo_volume"))
+    return daily_dispo_volume(spark, base_dir, lasting_location(spark, "daily_dispo_volume", base_dir))
 
 
 # ---------------------------------------------------------------------------
