@@ -15,6 +15,17 @@ from pyspark.sql import functions as F
 
 #: From 8 KB to 32 MB.
 LEAST_BITS, MOST_BITS = 16, 28
+#: So many ids take about 50 MB in every executor.
+FEW_IDS = 2_000_000
+
+
+def without(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` without those whose ``doc_id`` is in ``ids``, a written table.
+
+    Up to ``FEW_IDS`` ids are sent to the rows, which then stay where they are. More ids meet them in a shuffle.
+    """
+    ids = ids.select("doc_id")
+    return rows.join(F.broadcast(ids) if ids.count() <= FEW_IDS else ids, "doc_id", "left_anti").select(*rows.columns)
 
 
 def marked(keys: DataFrame, key_hash: Column) -> Broadcast:

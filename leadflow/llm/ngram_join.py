@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.llm.blocks import LOWER, SPACED, distinct_in_rows, lists, mix, runs, shingles, span_hashes, text_blocks
-from leadflow.llm.marks import hits, marked
+from leadflow.llm.marks import hits, marked, without
 from leadflow.operators.components import connected_components
 from leadflow.sources.store import new_location, scratch_folder, write_parquet
 
@@ -219,7 +219,7 @@ def ngram_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
         )
         owned = write_parquet(owned.withColumn("first", F.coalesce("first", "doc_id")), f"{folder}/owned")
 
-        one_each = signed.join(owned.where("first <> doc_id").select("doc_id"), "doc_id", "left_anti")
+        one_each = without(signed, owned.where("first <> doc_id"))
         postings = one_each.select(
             F.col("doc_id").alias("id"), F.col("n").cast("int").alias("n"), F.posexplode("prefix").alias("place", "gram")
         )
