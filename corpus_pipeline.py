@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadflow.llm.marks import without
 from leadflow.llm.ngram_join import ngram_components
 from leadflow.llm.pieces import encode_documents, load_pieces
 from leadflow.llm.quality import held_out, keep_good, train_quality
@@ -32,14 +33,13 @@ def drop_site_boilerplate(spark: SparkSession, docs: DataFrame, base_dir: str) -
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Of documents that share four fifths of their five-word runs, keep the one with the smallest id."""
-    copies = ngram_components(docs, size=5, percent=80).where("component_id <> doc_id")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, ngram_components(docs, size=5, percent=80).where("component_id <> doc_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    found = contamination(docs, spark.read.parquet(f"{base_dir}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    found = contamination(docs, spark.read.parquet(f"{base_dir}/benchmark.parquet")).select("doc_id").distinct()
+    return without(docs, write_parquet(found, new_location(spark, "contaminated")))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
