@@ -27,6 +27,7 @@ cannot change the result, so none is lost.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -116,17 +117,27 @@ def _least_shared(percent: int) -> Column:
     return F.expr(f"({percent} * (a.n + b.n) + {99 + percent}) div {100 + percent}")
 
 
+def _folded(part: int) -> Column:
+    """Half ``part`` of the sketch folded to 128 bits, which is a parity sketch too."""
+    return reduce(Column.bitwiseXOR, [F.col("sketch")[i] for i in range(part, SKETCH_WORDS, 2)])
+
+
 def _may_link(percent: int) -> Column:
-    """Length and positional filter of a candidate pair with columns ``a`` and ``b``."""
+    """Length, positional and folded sketch filter of a candidate pair with columns ``a`` and ``b``."""
     n_a, n_b = F.col("a.n"), F.col("b.n")
     around = F.least("a.place", "b.place") + 1 + F.least(n_a - F.col("a.place"), n_b - F.col("b.place")) - 1
-    return (F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * percent) & (around >= _least_shared(percent))
+    shared = _least_shared(percent)
+    differing = F.expr("bit_count(a.even ^ b.even) + bit_count(a.odd ^ b.odd)")
+    return (
+        (F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * percent) & (around >= shared) & (differing <= n_a + n_b - 2 * shared)
+    )
 
 
 def _pairs(left: DataFrame, right: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
     """Distinct ``(low, high)`` ids of rows that share a prefix n-gram, differ in component and may link.
 
-    The sketches of both sets are looked up once for each pair (suffix filter).
+    The folded sketches keep documents that share no more than a common phrase
+    from becoming pairs. The full ones are looked up once for each pair.
     """
     met = (
         left.alias("a").join(right.alias("b"), F.expr("a.gram = b.gram and a.component <> b.component") & _may_link(percent))
@@ -226,10 +237,13 @@ def ngram_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
         shared = write_parquet(
             postings.groupBy("gram").agg(F.count("*").alias("docs")).where("docs > 1").select("gram"), f"{folder}/shared"
         )
-        postings = write_parquet(postings.join(shared, "gram"), f"{folder}/postings").withColumn("component", F.col("id"))
+        folded = signed.select(F.col("doc_id").alias("id"), _folded(0).alias("even"), _folded(1).alias("odd"))
+        postings = write_parquet(
+            postings.join(shared, "gram").join(folded, "id"), f"{folder}/postings"
+        ).withColumn("component", F.col("id"))
 
         # Each n-gram has its own leaders, so that a document meets many of them.
-        fields = F.struct("id", "n", "place")
+        fields = F.struct("id", "n", "place", "even", "odd")
         leaders = (
             postings.groupBy("gram").agg(*[
                 F.min(F.struct(F.xxhash64(F.pmod("gram", F.lit(LOTS)), "id", F.lit(seed)).alias("lot"), fields.alias("row"))).alias(f"l{seed}")
