@@ -57,41 +57,37 @@ def _flags(deals: DataFrame, require_unsold: bool) -> DataFrame:
     )
 
 
-def _first_eligible(col: str, name: str) -> Column:
-    """First non-null ``col`` over eligible deals in dealid order."""
-    value = F.col(col)
-    order = F.when(F.col("eligible") & value.isNotNull(), F.col("dealid"))
-    return F.min_by(value, order).alias(name)
+def _first(col: str, name: str) -> Column:
+    """First non-null ``col`` in dealid order."""
+    return F.min_by(col, F.when(F.col(col).isNotNull(), F.col("dealid"))).alias(name)
 
 
 def _joined(col: str, name: str) -> Column:
-    return F.expr(
-        f"listagg(CASE WHEN eligible THEN `{col}` END, ', ') WITHIN GROUP (ORDER BY dealid)"
-    ).alias(name)
+    return F.expr(f"listagg(`{col}`, ', ') WITHIN GROUP (ORDER BY dealid)").alias(name)
 
 
 def _audience_groups(flagged: DataFrame, key: str, extra: list[Column]) -> DataFrame:
-    # Cleaned values are computed once per deal (and only for eligible deals)
-    # in a projection, so the aggregate only compares plain columns.
-    eligible = F.col("eligible")
-    prepared = flagged.select(
-        key, "dealid", "eligible", "dnc_flag", "open_status", "status", "Group",
-        F.when(eligible, parse_ymd("datecr")).alias("_datecr"),
-        F.when(eligible, parse_ymd("dateASAP")).alias("_asap"),
-        F.when(eligible, first_token(clean_person_name("ClientName"))).alias("_first"),
-        F.when(eligible, clean_phone("HomePhone")).alias("_phone"),
+    """One row per contact point that may be written to, with the first values of its eligible deals.
+
+    All deals of a contact point decide whether it stays. Only then are the values
+    of those that stay cleaned and collected, so a vetoed one builds no lists.
+    """
+    stays = F.bool_or("eligible") & ~F.bool_or("dnc_flag") & F.bool_or(F.col("eligible") & F.col("open_status"))
+    kept = flagged.groupBy(key).agg(stays.alias("_stays")).where("_stays").select(key)
+    prepared = flagged.where("eligible").join(kept, key, "left_semi").select(
+        key, "dealid", "status", "Group",
+        parse_ymd("datecr").alias("_datecr"),
+        parse_ymd("dateASAP").alias("_asap"),
+        first_token(clean_person_name("ClientName")).alias("_first"),
+        clean_phone("HomePhone").alias("_phone"),
     )
-    grouped = prepared.groupBy(key).agg(
-        F.bool_or("eligible").alias("_any_eligible"),
-        F.bool_or("dnc_flag").alias("_any_dnc"),
-        F.bool_or(F.col("eligible") & F.col("open_status")).alias("_any_open"),
-        F.min(F.when(F.col("eligible"), F.col("dealid"))).alias("dealid"),
-        _first_eligible("_datecr", "datecr"),
-        _first_eligible("_asap", "dateASAP"),
-        _first_eligible("_first", "first_name"),
+    return prepared.groupBy(key).agg(
+        F.min("dealid").alias("dealid"),
+        _first("_datecr", "datecr"),
+        _first("_asap", "dateASAP"),
+        _first("_first", "first_name"),
         *extra,
     )
-    return grouped.where(F.col("_any_eligible") & ~F.col("_any_dnc") & F.col("_any_open"))
 
 
 def email_audience(deals: DataFrame, agents_last: DataFrame) -> DataFrame:
@@ -102,7 +98,7 @@ def email_audience(deals: DataFrame, agents_last: DataFrame) -> DataFrame:
         flagged,
         "email",
         [
-            _first_eligible("_phone", "phone"),
+            _first("_phone", "phone"),
             _joined("status", "statuses"),
             _joined("Group", "groups"),
         ],
@@ -524,8 +520,10 @@ UNION ALL SELECT 8, 'open_status', (SELECT count(*) FROM e WHERE s5 AND NOT dnc
 UNION ALL SELECT 9, 'with_agent', (SELECT count(*) FROM ({EMAIL_AUDIENCE_SQL}))
 """
 
+DO_NOT_CONTACT_SQL = f"{_DNC} OR coalesce(contains({_CODE}, 'DNC'), false)"
+
 DNC_SUPPRESSION_LIST_SQL = f"""
-WITH f AS (SELECT * FROM deals WHERE {_DNC} OR coalesce(contains({_CODE}, 'DNC'), false)),
+WITH f AS (SELECT * FROM deals WHERE {DO_NOT_CONTACT_SQL}),
 p AS (
   SELECT 'email' AS channel, {S.email('EmailAddress')} AS value, dealid FROM f
   UNION ALL SELECT 'phone', {S.phone('HomePhone')}, dealid FROM f

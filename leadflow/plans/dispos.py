@@ -81,25 +81,29 @@ def last_agent(dispos: DataFrame, agents: DataFrame) -> DataFrame:
     return last_agent_of_current(current_dispos(dispos, ("dealid", "userid", "dispo", "date")), agents)
 
 
-def last_agent_of_current(cur: DataFrame, agents: DataFrame) -> DataFrame:
-    """``last_agent`` over rows already reduced to one current version per dispid."""
+def last_outcomes(cur: DataFrame, payload=("date", "userid", "dispid")) -> DataFrame:
+    """Per deal, its newest non-admin dispo of rows reduced to one current version per dispid."""
     label = F.lower("dispo")
     kept = cur.where(label.isNotNull() & ~is_admin_dispo(label)).select(
-        "dealid", "dispid", "userid", parse_ymd("date").alias("date")
+        "dealid", "dispid", "userid", parse_ymd("date").alias("date"), label.alias("label")
     )
-    latest = top_per_key(kept, "dealid", ["date", "dispid"], payload=["date", "userid", "dispid"])
-    names = agents.select("userid", "fname", "lname")
-    joined = latest.join(names, "userid", "left")
-    return joined.select(
-        "dealid",
-        "date",
-        "userid",
-        "dispid",
+    return top_per_key(kept, "dealid", ["date", "dispid"], payload=payload)
+
+
+def with_agent_names(outcomes: DataFrame, agents: DataFrame) -> DataFrame:
+    """Adds ``agent_first`` and ``agent_last``, or the placeholder where the agent has no name."""
+    return outcomes.join(agents.select("userid", "fname", "lname"), "userid", "left").select(
+        *outcomes.columns,
         F.coalesce("fname", F.lit(PLACEHOLDER_NAME)).alias("agent_first"),
         F.coalesce("lname", F.lit(PLACEHOLDER_NAME)).alias("agent_last"),
     )
 
 
+def last_agent_of_current(cur: DataFrame, agents: DataFrame) -> DataFrame:
+    """``last_agent`` over rows already reduced to one current version per dispid."""
+    return with_agent_names(last_outcomes(cur), agents)
+
+
 def agent_display_names(agents: DataFrame) -> DataFrame:
     return agents.select("userid", "username", agent_display_name("username").alias("display_name"))
 

@@ -64,6 +64,19 @@ def inbound_match(inbound: DataFrame, deals: DataFrame) -> DataFrame:
         return write_parquet(matched, new_location(inbound.sparkSession, "inbound-matches"))
 
 
+def inbound_deals(inbound: DataFrame, deals: DataFrame) -> DataFrame:
+    """One row per entry and deal that the first of its keys with any deal finds."""
+    asked = inbound.select(
+        "entry_id", "feed", "received_at", F.explode(_points("dealid", "email", "phone_number")).alias("point")
+    ).where("point.value is not null")
+    held = deals.select(
+        "dealid", F.explode(F.array_distinct(_points("dealid", "EmailAddress", "HomePhone", "SecondaryPhone"))).alias("point")
+    )
+    found = asked.join(held.select("point").distinct(), "point", "left_semi")
+    first = found.groupBy("entry_id", "feed", "received_at").agg(F.min("point").alias("point"))
+    return first.join(held, "point").select("entry_id", "feed", "received_at", "dealid")
+
+
 def run_inbound_match(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return inbound_match(t.inbound_contacts, t.deals)

@@ -205,14 +205,19 @@ def standin_zip_table(deals: DataFrame) -> DataFrame:
     )
 
 
+def main_counties(zips: DataFrame) -> DataFrame:
+    """The first listed ``county`` of each five-digit ``zip``; other keys are left out, so there are at most 100,000 rows."""
+    return zips.where(F.col("zip") == zip5("zip")).groupBy("zip").agg(F.min_by("county", "listed").alias("county"))
+
+
 def zip_county(df: DataFrame, zips: DataFrame, zip_col: str = "ZipCode") -> DataFrame:
     """Adds ``zip5`` and the first listed county of that ZIP (NULL if malformed or unknown).
 
     ``zips`` has ``zip``, ``listed`` (order) and ``county``; it is reduced
-    to one row per ZIP and, being bounded by the five-digit key space,
+    to one row per five-digit ZIP and, being bounded by their number,
     broadcast.
     """
-    first = zips.groupBy("zip").agg(F.min_by("county", "listed").alias("county"))
+    first = main_counties(zips)
     keyed = df.withColumn("zip5", zip5(zip_col))
     return keyed.join(F.broadcast(first), keyed["zip5"] == first["zip"], "left").drop("zip")
 

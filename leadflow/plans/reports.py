@@ -2,9 +2,9 @@
 
 Edge tables are aggregated per deal (or per deal and day) before they meet
 another edge table, so a contact with thousands of dispos or touches never
-multiplies rows. The seven-day conversion window is counted without
-pairing every touch with every sale: sales are counted per (deal, day),
-and each touch probes the at most seven days its open window can cover.
+multiplies rows. The conversion window is counted without pairing every
+touch with every sale: sales are counted per (deal, day), and each touch
+looks into the two time buckets that its window can cover.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from leadflow.plans.graph import (
     touch_table,
 )
 from leadflow.operators.core import top_per_key
+from leadflow.operators.intervals import join_within
 from leadflow.sources.tables import Tables
 
 WON_STATUSES = ("6", "7")
@@ -147,14 +148,11 @@ def conversion_window(touches, edges, email_campaigns, days: int = CONVERSION_DA
         touches.where(F.col("date_sent").isNotNull()).select("dealid", "campaign_key", "name", "date_sent")
         .join(sales.select("dealid"), "dealid", "left_semi")
     )
-    probes = dated.select(
-        "*", F.explode(F.sequence(F.lit(1), F.lit(days))).alias("k")
-    ).withColumn("day", F.date_add(F.to_date("date_sent"), F.col("k")))
-    start = F.col("day").cast("timestamp_ntz")
-    probes = probes.where(
-        (start > F.col("date_sent")) & (start < F.col("date_sent") + F.expr(f"INTERVAL {days} DAYS"))
-    )
-    pairs = probes.join(sales, ["dealid", "day"])
+    # A sale counts from its midnight on, so the first day that may follow a message is the next one.
+    sent_day = F.to_date("date_sent")
+    spans = dated.select("*", F.date_add(sent_day, 1).alias("first"), F.date_add(sent_day, days).alias("last"))
+    pairs = join_within(spans, sales, "dealid", "first", "last", "day", days)
+    pairs = pairs.where(F.col("day").cast("timestamp_ntz") < F.col("date_sent") + F.expr(f"INTERVAL {days} DAYS"))
     per_campaign = pairs.groupBy("campaign_key").agg(
         F.max("name").alias("name"), F.sum("sales").alias("conversions")
     )

@@ -22,7 +22,7 @@ from leadflow.sources.store import _fs
 class KeyedStore:
     """The table at ``folder``: per ``key``, the row with the greatest ``version``."""
 
-    def __init__(self, spark: SparkSession, folder: str, key: str, version: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, key: str | Sequence[str], version: str) -> None:
         self.spark, self.folder, self.key, self.version = spark, folder.rstrip("/"), key, version
 
     def merges(self) -> list[str]:

@@ -73,6 +73,7 @@ SCHEMAS: dict[str, str] = {
         "rowid bigint, send_id bigint, email_address string, status string, reason string, "
         "status_at timestamp_ntz"
     ),
+    "zip_counties": "listing bigint, zip string, county string, state string",
 }
 
 
