@@ -43,7 +43,7 @@ COUNTER_BITS = 18
 #: 64-bit words of the sketch that candidates are found with, and of the one that long texts need.
 SKETCH_WORDS, WIDE_WORDS = 8, 128
 #: An n-gram's leaders depend on one of LOTS lots it draws, so a document of many n-grams meets a bounded number.
-LEADERS, LOTS = 2, 16
+LEADERS, MORE_LEADERS, LOTS = 2, 8, 16
 
 
 def _sets(column: pa.Array, size: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -208,6 +208,30 @@ def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int, folder
     )
 
 
+def _leaders(rows: DataFrame, seeds: range) -> DataFrame:
+    """A few rows of each n-gram, one drawn for each seed."""
+    # Each n-gram has its own leaders, so that a document meets many of them.
+    fields = F.struct("id", "component", "n", "place", "even", "odd")
+    drawn = rows.groupBy("gram").agg(*[
+        F.min(F.struct(F.xxhash64(F.pmod("gram", F.lit(LOTS)), "id", F.lit(seed)).alias("lot"), fields.alias("row"))).alias(f"l{seed}")
+        for seed in seeds
+    ])
+    return drawn.select("gram", F.explode(F.array_distinct(F.array(*[f"l{seed}.row" for seed in seeds]))).alias("row")).select("gram", "row.*")
+
+
+def _divided(postings: DataFrame, links: DataFrame, path: str) -> DataFrame:
+    """Rows of the n-grams whose documents ``links`` leave in several components; ``major`` is the largest one."""
+    grown = connected_components(links, "low", "high").withColumnRenamed("node", "id")
+    labelled = postings.drop("component").join(grown, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    split = write_parquet(
+        labelled.groupBy("gram", "component").agg(F.count("*").alias("docs"))
+        .groupBy("gram").agg(F.count("*").alias("parts"), F.max(F.struct("docs", "component")).alias("top"))
+        .where("parts > 1").select("gram", F.col("top.component").alias("major")),
+        path,
+    )
+    return labelled.join(split, "gram")
+
+
 def ngram_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Per document: ``doc_id, n_shingles, component_id``.
 
@@ -242,31 +266,21 @@ def ngram_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
             postings.join(shared, "gram").join(folded, "id"), f"{folder}/postings"
         ).withColumn("component", F.col("id"))
 
-        # Each n-gram has its own leaders, so that a document meets many of them.
-        fields = F.struct("id", "n", "place", "even", "odd")
-        leaders = (
-            postings.groupBy("gram").agg(*[
-                F.min(F.struct(F.xxhash64(F.pmod("gram", F.lit(LOTS)), "id", F.lit(seed)).alias("lot"), fields.alias("row"))).alias(f"l{seed}")
-                for seed in range(LEADERS)
-            ]).select("gram", F.explode(F.array_distinct(F.array(*[f"l{seed}.row" for seed in range(LEADERS)]))).alias("row"))
-            .select("gram", "row.*", F.col("row.id").alias("component"))
-        )
-        tried = write_parquet(_pairs(postings, leaders, signed, percent), f"{folder}/tried")
-        links = write_parquet(_verified(tried, docs, size, percent, f"{folder}/first"), f"{folder}/links")
-
-        grown = connected_components(links, "low", "high").withColumnRenamed("node", "id")
-        labelled = postings.drop("component").join(grown, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        split = write_parquet(
-            labelled.groupBy("gram", "component").agg(F.count("*").alias("docs"))
-            .groupBy("gram").agg(F.count("*").alias("parts"), F.max(F.struct("docs", "component")).alias("top"))
-            .where("parts > 1").select("gram", F.col("top.component").alias("major")),
-            f"{folder}/split",
-        )
-        open_rows = labelled.join(split, "gram")
-        outside = open_rows.where("component <> major")
-        rest = _pairs(outside, open_rows, signed, percent).join(tried, ["low", "high"], "left_anti")
-        rest = write_parquet(rest, f"{folder}/rest")
-        more = write_parquet(_verified(rest, docs, size, percent, f"{folder}/second"), f"{folder}/more")
+        def compared(pairs: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+            pairs = write_parquet(pairs, f"{folder}/{name}-pairs")
+            return pairs, write_parquet(_verified(pairs, docs, size, percent, f"{folder}/{name}"), f"{folder}/{name}-links")
+
+        tried, links = compared(_pairs(postings, _leaders(postings, range(LEADERS)), signed, percent), "first")
+
+        rows = _divided(postings, links, f"{folder}/divided")
+        leaders = _leaders(rows.where("component = major"), range(LEADERS, LEADERS + MORE_LEADERS))
+        met = _pairs(rows.where("component <> major"), leaders, signed, percent).join(tried, ["low", "high"], "left_anti")
+        met, more = compared(met, "second")
+        tried, links = tried.union(met), links.union(more)
+
+        rows = _divided(postings, links, f"{folder}/still-divided")
+        rest = _pairs(rows.where("component <> major"), rows, signed, percent).join(tried, ["low", "high"], "left_anti")
+        _, more = compared(rest, "last")
 
         final = connected_components(links.union(more), "low", "high")
         return write_parquet(
