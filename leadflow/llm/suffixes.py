@@ -41,16 +41,17 @@ SEGMENT = 1 << 19
 RUN = "doc_id long, start long, count int, ahead int"
 EDGES = "place int, before long, after long"
 _PLACE = np.uint64((1 << 24) - 1)
+_AROUND = np.uint64((1 << 8 * (CELL - 1)) - 1)
 _ODD = np.cumprod(np.full(32, BASE)) | np.uint64(1)
 
 
-def _eights(data: np.ndarray) -> np.ndarray:
-    """Hash of the eight bytes from each position on (zeros follow the end)."""
+def _packed(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each position on as one number (zeros follow the end)."""
     x = np.zeros(len(data) + 8, np.uint64)
     x[: len(data)] = data
     for step in (1, 2, 4):
         x = x[:-step] | (x[step:] << np.uint64(8 * step))
-    return mix(x[: len(data)])
+    return x[: len(data)]
 
 
 def _spans(eights: np.ndarray, at: np.ndarray, seed: int = 0, size: int = WINDOW) -> np.ndarray:
@@ -69,7 +70,7 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.nd
     for low in range(0, max(0, len(data) - WINDOW + 1), SEGMENT):
         part = data[low : low + SEGMENT + WINDOW - 1]
         starts = len(part) - WINDOW + 1
-        eights = _eights(part)
+        eights = mix(_packed(part))
         token = sum((eights[step : len(part) - TOKEN + 1 + step] * _ODD[20 + step // 8] for step in range(0, TOKEN, 8)), np.uint64(0))
         least = (token & ~_PLACE) | np.arange(len(token), dtype=np.uint64)
         span, wanted = 1, WINDOW - TOKEN + 1
@@ -137,7 +138,7 @@ def _compare_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     names, bucket, before = ["kind", "bucket", "a", "b", "doc_id", "start"], TaskContext.get().partitionId(), None
 
     def rows(kind: str, batch: pa.RecordBatch) -> pa.RecordBatch:
-        fixed = [pa.array([kind] * len(batch)), pa.array([bucket] * len(batch), pa.int32())]
+        fixed = [pa.array([kind] * len(batch), pa.string()), pa.array([bucket] * len(batch), pa.int32())]
         return pa.RecordBatch.from_arrays([*fixed, *batch.columns], names)
 
     for batch in batches:
@@ -167,10 +168,12 @@ def _border_cells(docs: DataFrame, runs: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(len(batch)):
-                data = np.frombuffer(batch.column(1)[i].as_buffer(), np.uint8)
-                runs = batch.column(2)[i].values
+            ids, bounds = batch.column(0).to_numpy(), batch.column(2).offsets.to_numpy()
+            for low, high, data, offsets in text_blocks(batch.column(1)):
+                runs = batch.column(2).values.slice(bounds[low], bounds[high] - bounds[low])
+                row = np.repeat(np.arange(high - low), np.diff(bounds[low : high + 1]))
                 start, count, ahead = (runs.field(x).to_numpy().astype(np.int64) for x in ("start", "count", "ahead"))
+                start += offsets[row]
                 cells = ahead // CELL - (ahead - count + 1) // CELL + 1
                 own = np.repeat(np.arange(len(start)), cells)
                 number = (ahead // CELL)[own] - np.arange(len(own)) + np.repeat(np.cumsum(cells) - cells, cells)
@@ -178,24 +181,24 @@ def _border_cells(docs: DataFrame, runs: DataFrame) -> DataFrame:
                 core = (start + ahead)[own] - CELL * number
                 first = np.maximum(start[own], core - CELL + 1)
                 last = np.minimum((start + count)[own] - 1, core)
-                for low in range(0, len(data), SEGMENT):
-                    some = np.flatnonzero((core >= low) & (core < low + SEGMENT))
+                for begin in range(0, len(data), SEGMENT):
+                    some = np.flatnonzero((core >= begin) & (core < begin + SEGMENT))
                     if not len(some):
                         continue
-                    at = core[some]
-                    shared = _spans(_eights(data[low : low + SEGMENT + WINDOW]), at - low, 0, WINDOW - CELL + 1)
-                    padded = np.concatenate([np.zeros(CELL, np.uint8), data[max(0, low - CELL) : low + SEGMENT + 2 * WINDOW], np.zeros(CELL, np.uint8)])
-                    shift = CELL - max(0, low - CELL)
-                    before, after = (
-                        sum((padded[edge + shift + x].astype(np.uint64) << np.uint64(8 * x) for x in range(CELL - 1)), np.uint64(0))
-                        for edge in (at - CELL + 1, at + WINDOW - CELL + 1)
-                    )
-                    place, size = first[some] - at + CELL - 1, last[some] - first[some] + 1
+                    edge = max(0, begin - CELL)
+                    packed = _packed(np.pad(data[edge : begin + SEGMENT + 2 * WINDOW], (CELL, WINDOW)))
+                    at = core[some] - edge + CELL
+                    shared = _spans(mix(packed), at, 0, WINDOW - CELL + 1)
+                    place, size = first[some] - core[some] + CELL - 1, last[some] - first[some] + 1
+                    # Of the bytes around, only those that belong to a string of the cell count.
+                    skipped, used = np.uint64(8) * place.astype(np.uint64), np.uint64(8) * (place + size - 1).astype(np.uint64)
+                    before = (packed[at - CELL + 1] & _AROUND) >> skipped << skipped
+                    after = packed[at + WINDOW - CELL + 1] & ((np.uint64(1) << used) - np.uint64(1))
                     rest = mix(mix(before * BASE + after) + (place * 16 + size).astype(np.uint64))
+                    owner = row[own[some]]
                     yield pa.RecordBatch.from_arrays([
-                        pa.array(shared.view(np.int64)), pa.array(rest.view(np.int64)),
-                        pa.array(np.full(len(some), batch.column(0)[i].as_py())), pa.array(first[some]),
-                        pa.array(size.astype(np.int32)), pa.array(place.astype(np.int32)),
+                        pa.array(shared.view(np.int64)), pa.array(rest.view(np.int64)), pa.array(ids[low + owner]),
+                        pa.array(first[some] - offsets[owner]), pa.array(size.astype(np.int32)), pa.array(place.astype(np.int32)),
                         pa.array(before.view(np.int64)), pa.array(after.view(np.int64)),
                     ], names)
 
@@ -234,8 +237,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         _sorted(_suffixes(docs), *order).mapInArrow(_compare_runs, f"token long, {RUN}, copy boolean").drop("token"),
         f"{folder}/runs",
     )
+    # Range partitioning reads its rows twice, to sample and to move them; cutting texts twice would cost more than a table.
+    cut = write_parquet(_border_cells(docs, runs.where("not copy")), f"{folder}/cut")
     cells = write_parquet(
-        _sorted(_border_cells(docs, runs.where("not copy")), *order)
+        _sorted(cut, *order)
         .mapInArrow(_compare_runs, f"token long, doc_id long, start long, count int, {EDGES}, copy boolean"),
         f"{folder}/cells",
     )

@@ -78,6 +78,14 @@ def test_repeated_text_is_removed(docs, nothing, texts):
     assert suffixes.remove_repeats(nothing).count() == 0
 
 
+def test_shared_phrases_shorter_than_a_string_stay(spark):
+    rng = random.Random(8)
+    phrase = "".join(rng.choice("abcdefgh ") for _ in range(90))
+    texts = ["".join(rng.choice("ijklmnop ") for _ in range(150)) + phrase + "".join(rng.choice("qrstuvwx ") for _ in range(150)) for _ in range(30)]
+    kept = suffixes.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.kept.decode() for r in kept} == dict(enumerate(texts))
+
+
 def test_reordered_benchmark_item_is_found(spark, nothing):
     item = [f"w{i}" for i in range(40)]
     rows = [
