@@ -1,5 +1,6 @@
 """Keyed merges are idempotent and order-independent; committed builds restart cleanly."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from leadflow.operators.core import empty_like
@@ -84,3 +85,22 @@ def test_nightly_refresh_resumes_without_redoing_committed_steps(spark, small_di
     stamp = os.path.getmtime(marker)
     again = {r.name: r.rows for r in nightly_refresh(spark, small_dir, run).collect()}
     assert again == first and os.path.getmtime(marker) == stamp
+
+
+def test_nightly_refresh_runs_independent_steps_side_by_side(spark, small_dir, tmp_path, monkeypatch):
+    """Two steps wait for each other, then fail; the refresh reports that failure."""
+    from threading import Barrier
+
+    from leadflow.plans import dispos, leads
+    from leadflow.plans.refresh import nightly_refresh
+
+    both = Barrier(2, timeout=60)
+
+    def meet(*_):
+        both.wait()
+        raise LookupError("met")
+
+    monkeypatch.setattr(leads, "deal_dump_typing", meet)
+    monkeypatch.setattr(dispos, "dispo_enrichment", meet)
+    with pytest.raises(LookupError, match="met"):
+        nightly_refresh(spark, small_dir, str(tmp_path / "refresh"))
