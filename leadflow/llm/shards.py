@@ -1,17 +1,21 @@
 """Even shards that keep linked documents together, by balanced label propagation.
 
-Documents are linked through hubs (for example the text they share), so a group
-of any size has as many links as members. First every group gets one shard with
-room for all of it: the large ones by size on the Spark driver, the many small
-ones one after another. Only a group that fits nowhere fills several shards.
-
-Documents with several hubs then move in rounds towards the shard that holds
-most of their neighbours. As many may enter a shard as it has room for, and as
-many more as leave it for the shard they come from, so full shards swap.
-
-At the end each shard has its exact number of places. Documents over the quota
-and those without links fill the places that are left. Only counts per shard and
-the sizes of a bounded number of large groups reach the Spark driver.
+Documents are linked through hubs (the text or the long lines they share), so a
+group of any size has as many links as members. Each document starts with those
+that share its rarest hub; equal texts have equal hubs and so start together.
+Every such group gets one shard with room for all of it: the large ones by size
+on the Spark driver, the many small ones spread over the room that is left. Only
+a group that fits nowhere fills several shards.
+
+Small groups with several hubs then move in rounds towards the shard that holds
+most of their neighbours; large groups stay, and others come to them. As many may
+enter a shard as it has room for, and as many more as leave it for the shard they
+come from, so full shards swap.
+
+At the end each shard has its exact number of places. Documents over the quota,
+single ones first, and those without links fill the places that are left. Only
+counts per shard and the sizes of a bounded number of large groups reach the
+Spark driver.
 """
 
 from __future__ import annotations
@@ -24,6 +28,10 @@ from leadflow.sources.store import new_location, write_parquet
 SHARDS, MOST_ROUNDS = 16, 12
 #: Groups with more than this fraction of all documents are placed one by one, so there are fewer than its inverse.
 LARGE = 4096
+#: Groups of so many documents are small in any table.
+ALWAYS_SMALL = 8
+#: Shorter lines, such as headings, stand in unrelated documents too.
+LEAST_LINE = 30
 
 
 def _at(values: list[float], index: str | Column) -> Column:
@@ -70,20 +78,26 @@ def _seat_large(sizes: list[tuple[int, int]], places: list[int]) -> tuple[list[t
     return parts, free
 
 
+def _most_in_small(places: list[int]) -> int:
+    return max(ALWAYS_SMALL, sum(places) // LARGE)
+
+
 def seat_groups(links: DataFrame, places: list[int], folder: str) -> DataFrame:
-    """``id, hub, unit, shard``: linked documents with their smallest hub, whole groups in one shard where they fit.
+    """``id, hub, unit, n, shard``: linked documents with their rarest hub, whole groups in one shard where they fit.
 
-    Documents with equal ``unit`` stay together: it is the hub in small groups and the document in large ones.
+    ``n`` documents have this rarest hub. Small groups move as one ``unit``, the hub; in large ones it is the document.
     """
-    spark, least = links.sparkSession, sum(places) // LARGE
-    start = write_parquet(links.groupBy("id").agg(F.min("hub").alias("hub")), f"{folder}/start")
+    spark, least = links.sparkSession, _most_in_small(places)
+    held = links.groupBy("hub").agg(F.count("*").alias("held"))
+    rarest = F.min(F.struct("held", "hub"))["hub"]
+    start = write_parquet(links.join(held, "hub").groupBy("id").agg(rarest.alias("hub")), f"{folder}/start")
     sizes = write_parquet(start.groupBy("hub").agg(F.count("*").alias("n")), f"{folder}/sizes")
     parts, free = _seat_large([(row.hub, row.n) for row in sizes.where(F.col("n") > least).collect()], places)
     large = F.broadcast(spark.createDataFrame(parts, "hub long, n long, low long, high long, shard int"))
     member = F.pmod(F.xxhash64("id", F.lit(3)), F.col("n"))
     alone = start.join(large, "hub").where((member >= F.col("low")) & (member < F.col("high")))
 
-    # Small groups follow each other by hub; each goes where its first member falls.
+    # Small groups follow each other by hub; each goes where its first member falls. All shards keep the same part of their room.
     small = sizes.where(F.col("n") <= least).withColumn("slice", F.shiftrightunsigned("hub", 52))
     before = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = small.groupBy("slice").agg(F.sum("n").alias("held")).select(
@@ -91,23 +105,24 @@ def seat_groups(links: DataFrame, places: list[int], folder: str) -> DataFrame:
     )
     earlier = Window.partitionBy("slice").orderBy("hub").rowsBetween(Window.unboundedPreceding, -1)
     place = F.col("first") + F.coalesce(F.sum("n").over(earlier), F.lit(0))
-    ends = [sum(free[: shard + 1]) for shard in range(len(free))]
+    filled = (small.agg(F.sum("n")).first()[0] or 0) / max(1, sum(free))
+    ends = [sum(free[: shard + 1]) * filled for shard in range(len(free))]
     shard = sum((F.when(F.col("place") >= end, 1).otherwise(0) for end in ends[:-1]), F.lit(0)).cast("int")
-    seats = small.join(slices, "slice").withColumn("place", place).select("hub", shard.alias("shard"))
+    seats = small.join(slices, "slice").withColumn("place", place).select("hub", "n", shard.alias("shard"))
     return write_parquet(
-        alone.select("id", "hub", F.col("id").alias("unit"), "shard")
-        .union(start.join(seats, "hub").select("id", "hub", F.col("hub").alias("unit"), "shard")),
+        alone.select("id", "hub", F.col("id").alias("unit"), "n", "shard")
+        .union(start.join(seats, "hub").select("id", "hub", F.col("hub").alias("unit"), "n", "shard")),
         f"{folder}/round-0",
     )
 
 
 def propagate(links: DataFrame, places: list[int], folder: str) -> DataFrame:
-    """``id, hub, unit, shard`` of linked documents after moving towards their neighbours.
+    """``id, hub, unit, n, shard`` of linked documents after moving towards their neighbours.
 
     ``links`` holds distinct ``(id, hub)``; a document may have several hubs and
-    then comes back with the smallest.
+    then comes back with the rarest.
     """
-    shards, state = len(places), seat_groups(links, places, folder)
+    shards, state, least = len(places), seat_groups(links, places, folder), _most_in_small(places)
     if links.count() == state.count():
         return state  # With one hub each, all neighbours are together already.
     idle = 0
@@ -127,8 +142,8 @@ def propagate(links: DataFrame, places: list[int], folder: str) -> DataFrame:
         wanted = ranked if number % 2 else F.filter(ranked, lambda x: _at(room, -x["order"]) > 0)
         wishes = write_parquet(
             state.join(around, "id").withColumn("best", F.array_max(wanted))
-            .select("id", "hub", "unit", "shard", F.when(
-                F.col("best") > F.element_at(ranked, F.col("shard") + 1), -F.col("best.order")
+            .select("id", "hub", "unit", "n", "shard", F.when(
+                (F.col("n") <= least) & (F.col("best") > F.element_at(ranked, F.col("shard") + 1)), -F.col("best.order")
             ).cast("int").alias("wish")),
             f"{folder}/wishes-{number}",
         )
@@ -145,7 +160,7 @@ def propagate(links: DataFrame, places: list[int], folder: str) -> DataFrame:
         chance = F.pmod(F.xxhash64("unit", F.lit(number)), F.lit(1 << 20))
         moves = F.col("wish").isNotNull() & (chance < _at(share, F.col("shard") * shards + F.col("wish")))
         state = write_parquet(
-            wishes.select("id", "hub", "unit", F.when(moves, F.col("wish")).otherwise(F.col("shard")).alias("shard")),
+            wishes.select("id", "hub", "unit", "n", F.when(moves, F.col("wish")).otherwise(F.col("shard")).alias("shard")),
             f"{folder}/round-{number}",
         )
     return state
@@ -166,7 +181,10 @@ def balanced_shards(nodes: DataFrame, links: DataFrame, shards: int = SHARDS) ->
 
     lot = F.xxhash64("id", F.lit(2))
     together = F.xxhash64("unit", F.lit(2))
-    seated = write_parquet(numbered(linked.withColumn("lot", together), "shard", "hub", "lot"), f"{folder}/seated")
+    # Unsigned, groups of several documents come before single ones, which leave a full shard first.
+    order = F.shiftrightunsigned("hub", 1).bitwiseOR(F.when(F.col("n") > 1, F.lit(0)).otherwise(F.lit(-(1 << 63))))
+    linked = linked.withColumn("lot", together).withColumn("order", order)
+    seated = write_parquet(numbered(linked, "shard", "order", "lot"), f"{folder}/seated")
     kept = seated.where(F.col("place") < _at(places, "shard"))
     over = seated.where(F.col("place") >= _at(places, "shard"))
     # Groups over the quota stay next to each other; single documents follow in any order.
@@ -185,19 +203,28 @@ def balanced_shards(nodes: DataFrame, links: DataFrame, shards: int = SHARDS) ->
     )
 
 
+def document_links(docs: DataFrame) -> DataFrame:
+    """``id, hub`` for each text and each long line that several documents share.
+
+    ``docs`` has ``id``, the hash ``text_hash`` of the text and the distinct hashes ``lines`` of its long lines.
+    """
+    hubs = docs.select("id", F.explode(F.array_append("lines", F.xxhash64("text_hash"))).alias("hub"))
+    shared = hubs.groupBy("hub").agg(F.count("*").alias("n")).where("n > 1").select("hub")
+    return hubs.join(shared, "hub", "left_semi").select("id", "hub")
+
+
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All documents in 16 shards of equal row counts, with documents of equal text together."""
+    """All documents in 16 shards of equal row counts; equal texts stay together, and texts with common lines meet where they can."""
     text = F.coalesce("text", F.lit(""))
+    lines = F.filter(F.split(text, "\n"), lambda line: F.length(line) >= LEAST_LINE)
     docs = spark.read.parquet(f"{base_dir}/documents.parquet").select(
         F.col("doc_id").alias("id"), (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64("text").alias("text_hash"),
+        F.array_distinct(F.transform(lines, lambda line: F.xxhash64(line))).alias("lines"),
     )
     docs = write_parquet(docs, new_location(spark, "document-digests"))
-    same = ["size", "text_crc32", "text_hash"]
-    shared = write_parquet(
-        docs.groupBy(*same).agg(F.count("*").alias("n")).where("n > 1").drop("n"), new_location(spark, "shared-texts")
-    )
-    links = docs.join(shared, same, "left_semi").select("id", F.struct(*same).alias("hub"))
+    same = F.struct("size", "text_crc32", "text_hash")
+    links = document_links(docs.select("id", F.xxhash64(same).alias("text_hash"), "lines"))
     placed = balanced_shards(docs.select("id"), links)
     return docs.join(placed, "id").select(
         F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("rows").alias("law"), "shard",

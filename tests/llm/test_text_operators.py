@@ -235,6 +235,20 @@ def test_small_groups_stay_whole_in_full_shards(spark, percent):
     assert sum(len(x) > 1 for x in held.values()) <= 32
 
 
+def test_documents_with_common_lines_meet(spark, tmp_path):
+    """Made-up texts, some of them equal; some lines link 20 documents, others the two of a pair."""
+    rows = []
+    for i in range(1600):
+        pair, group = f"a long line that two documents hold, number {i // 2}", f"a long line that twenty documents hold, number {i // 20}"
+        rows.append((i, f"{pair}\n{group}\n{i if i % 4 < 2 else 'equal'}" if i < 800 else f"text {i}"))
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    shard = {r.doc_id: r.shard for r in shards.document_shards(spark, str(tmp_path)).collect()}
+    assert sorted(Counter(shard.values()).values()) == [100] * 16
+    assert all(shard[i] == shard[i + 1] for i in range(2, 800, 4))
+    together = [max(Counter(shard[i] for i in range(first, first + 20)).values()) for first in range(0, 800, 20)]
+    assert sum(together) >= 0.7 * 800
+
+
 def test_neighbours_recall_ties_and_odd_vectors(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(600, 16)) * rng.uniform(0.5, 2, (600, 1))
