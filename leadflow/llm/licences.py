@@ -1,13 +1,18 @@
 """Find licence statements in text and name their licence family.
 
-A logistic regression over hashed words and word pairs classifies every
-paragraph (line) of a document. It learns from short statements of each family
-and their shortened forms, from the names of licences alone and in sentences of
-several languages, from passages of licence texts, from statements of no listed
-family, from everyday sentences, and from paragraphs drawn from the corpus. Further drawn paragraphs, which it has not
-seen, set the probability below which a statement counts as ``unknown``. A
-predicted family is reported only if enough words of one of its statements or
-names stand in the paragraph, or the paragraph stands in its text; otherwise the paragraph counts as ``unknown`` too.
+A logistic regression over words and word pairs classifies every paragraph
+(line) of a document. It learns from short statements of each family and their
+shortened forms, from the names of licences alone and in sentences of several
+languages, from passages of licence texts, from statements of no listed family,
+from everyday sentences, and from every paragraph of the corpus that resembles
+none of these statements. The same paragraphs set the probability from which on a
+paragraph counts as a statement. A predicted family is reported only if enough
+words of one of its statements or names stand in the paragraph, or the paragraph
+stands in its text; otherwise the paragraph counts as ``unknown``.
+
+Only words and pairs of the statements and everyday sentences are features, next
+to the paragraph's length. So many paragraphs look alike, and those that do are
+learned as one example with their number as its weight.
 
 All steps are DataFrame operations and Spark ML transformers.
 """
@@ -15,11 +20,13 @@ All steps are DataFrame operations and Spark ML transformers.
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadflow.sources.store import new_location, write_parquet
+
 NONE, UNKNOWN = "none", "unknown"
 #: Statements by which texts declare a licence; ``unknown`` holds statements of no listed family.
 STATEMENTS = {
@@ -152,12 +159,13 @@ PLAIN = (
     "Le train part à huit heures.", "Elle est sous la pluie depuis ce matin.", "Il y a du pain sur la table.", "Je ne sais pas.",
     "La casa está en la calle de la iglesia.", "El perro duerme bajo la mesa.", "No lo sé.", "Mañana vamos a la playa con los niños.",
 )
+#: Languages of the sentences; their commonest words tell nothing about licences, not even the German "mit".
+LANGUAGES = ("english", "german", "french", "spanish")
 #: Texts are learned in passages of so many words, as their line breaks differ.
 PASSAGE = 12
-#: At most about so many corpus paragraphs are drawn, half to learn from and half to calibrate.
-DRAWN_PARAGRAPHS = 8_000
-BUCKETS = 1 << 12
-#: Share of drawn paragraphs without a licence that may still be called one.
+#: All corpus paragraphs together weigh at most as much as so many examples, so that statements count in a corpus of any size.
+CORPUS_WEIGHT = 4_000
+#: Share of corpus paragraphs without a licence that may still be called one.
 FALSE_ALARMS = 0.001
 LEAST_SHARE = 0.7
 
@@ -173,15 +181,16 @@ def _once(value: Column) -> Column:
 
 
 def _terms(words: Column) -> Column:
-    """The words and the pairs of neighbouring words."""
+    """The words, the pairs of neighbouring words, and the power of two below the number of words."""
     after = F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0)))
-    return F.concat(words, F.filter(F.zip_with(words, after, lambda a, b: F.concat_ws(" ", a, b)), lambda x: x.contains(" ")))
+    pairs = F.filter(F.zip_with(words, after, lambda a, b: F.concat_ws(" ", a, b)), lambda x: x.contains(" "))
+    return F.concat(words, pairs, F.array(F.concat(F.lit("#"), F.floor(F.log2(F.size(words))).cast("string"))))
 
 
 def paragraphs(docs: DataFrame) -> DataFrame:
-    """``doc_id, paragraph, words`` of every line that has words, numbered from 0."""
+    """``doc_id, paragraph, line, words`` of every line that has words, numbered from 0."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
-    return lines.select("doc_id", "paragraph", _once(_words(F.col("line"))).alias("words")).where("size(words) > 0")
+    return lines.select("doc_id", "paragraph", "line", _once(_words(F.col("line"))).alias("words")).where("size(words) > 0")
 
 
 def _labelled(spark: SparkSession, rows: list[tuple[str, str]]) -> DataFrame:
@@ -213,34 +222,36 @@ def _names_licence() -> Column:
     return F.exists("words", lambda x: x.rlike("^(licen[sc]|copyright|copyleft|spdx)"))
 
 
+def _telling_words(spark: SparkSession) -> list[str]:
+    """Words of statements, names and texts that everyday sentences rarely hold."""
+    said = _statements(spark).union(_labelled(spark, [(family, x) for family, names in NAMES.items() for x in names]))
+    everyday = _labelled(spark, [(NONE, line) for line in PLAIN])
+    words = said.union(_labelled(spark, list(TEXTS.items()))).select(F.explode("words").alias("word"))
+    rare = words.distinct().join(everyday.select(F.explode("words").alias("word")), "word", "left_anti")
+    common = {word for language in LANGUAGES for word in StopWordsRemover.loadDefaultStopWords(language)}
+    return sorted({row.word for row in rare.collect()} - common)
+
+
 def _like_statement(spark: SparkSession) -> Column:
-    """Whether column ``words`` speaks of a licence or holds most words of some statement."""
-    return _names_licence() | (F.greatest(*_statement_shares(spark).values()) >= LEAST_SHARE)
+    """Whether column ``words`` speaks of a licence or holds most words of some statement, telling ones among them."""
+    telling = F.arrays_overlap("words", F.array(*map(F.lit, _telling_words(spark))))
+    return _names_licence() | (telling & (F.greatest(*_statement_shares(spark).values()) >= LEAST_SHARE))
 
 
 class LicenceModel:
     """The trained classifier with its class names and calibrated threshold."""
 
-    def __init__(self, model: LogisticRegressionModel, hashing: HashingTF, classes: list[str], threshold: float) -> None:
-        self.model, self.hashing, self.classes, self.threshold = model, hashing, classes, threshold
+    def __init__(self, model: LogisticRegressionModel, classes: list[str], threshold: float) -> None:
+        self.model, self.classes, self.threshold = model, classes, threshold
 
     def scored(self, lines: DataFrame) -> DataFrame:
-        """Add the probability of each class, in the order of ``classes``."""
-        features = self.hashing.transform(lines.withColumn("terms", _terms(F.col("words"))))
-        return self.model.transform(features).select(*lines.columns, _once(vector_to_array("probability")).alias("chances"))
-
-
-def train_licence_model(docs: DataFrame) -> LicenceModel:
-    """Learn from the statements and from paragraphs drawn by hash from all documents."""
-    spark, lines = docs.sparkSession, paragraphs(docs)
-    classes = [NONE, *STATEMENTS]
-    total = docs.agg(F.sum(F.size(F.split("text", "\n")))).first()[0] or 0
-    share = int(min(1.0, DRAWN_PARAGRAPHS / max(1, total)) * (1 << 20))
-    drawn = (
-        lines.where((F.pmod(F.xxhash64("doc_id", "paragraph"), F.lit(1 << 20)) < share) & ~_like_statement(spark))
-        .select(F.lit(NONE).alias("family"), "words", (F.pmod(F.xxhash64("words"), F.lit(2)) == 0).alias("aside"))
-        .repartition(4).persist()
-    )
+        """Replace ``features`` by the probability of each class, in the order of ``classes``."""
+        kept = [name for name in lines.columns if name != "features"]
+        return self.model.transform(lines).select(*kept, _once(vector_to_array("probability")).alias("chances"))
+
+
+def _told(spark: SparkSession) -> DataFrame:
+    """``family, words`` of all examples that do not come from the corpus."""
     # Each statement also counts without any one run of up to a third of its words.
     said = _statements(spark).union(_labelled(spark, [(NONE, line) for line in PLAIN]))
     shorter = said.select("family", F.explode(F.sequence(F.lit(1), F.size("words"))).alias("from"), "words").select(
@@ -250,20 +261,45 @@ def train_licence_model(docs: DataFrame) -> LicenceModel:
     passages = _labelled(spark, list(TEXTS.items())).select("family", F.explode(F.transform(
         F.sequence(F.lit(1), F.size("words")), lambda at: F.slice("words", at, PASSAGE)
     )).alias("words")).where(F.size("words") >= PASSAGE // 2)
-    told = shorter.where("size(words) > 0").union(named).union(passages).union(_labelled(spark, list(TEXTS.items())))
-    examples = told.union(drawn.where("not aside").select("family", "words"))
+    return shorter.where("size(words) > 0").union(named).union(passages).union(_labelled(spark, list(TEXTS.items())))
+
+
+def _threshold(unlike: DataFrame, total: int) -> float:
+    """The least probability, in thousandths from 0.5 to 0.95, that at most ``FALSE_ALARMS`` of the ``total`` paragraphs reach."""
+    step = F.floor((1 - F.col("chances")[0]) * 1000).cast("int")
+    alarms = {row.step: row.n for row in unlike.groupBy(step.alias("step")).agg(F.sum("n").alias("n")).where("step >= 500").collect()}
+    reached, step = sum(n for at, n in alarms.items() if at >= 950), 950
+    while step > 500 and reached + alarms.get(step - 1, 0) <= FALSE_ALARMS * total:
+        step -= 1
+        reached += alarms.get(step, 0)
+    return step / 1000
+
+
+def train_licence_model(docs: DataFrame) -> tuple[LicenceModel, DataFrame]:
+    """Learn from the statements and from all paragraphs of the documents that resemble none.
+
+    Also returns ``doc_id, paragraph, line, features`` of all paragraphs, which are stored so that texts are taken apart once.
+    """
+    spark, classes = docs.sparkSession, [NONE, *STATEMENTS]
+    told = _told(spark).select("family", _terms(F.col("words")).alias("terms")).coalesce(4).persist()
+    lengths = {f"#{power}" for power in range(32)}
+    vocabulary = sorted(lengths | {row.term for row in told.select(F.explode("terms").alias("term")).distinct().collect()})
+    terms = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
+    terms.setBinary(True).setMinTF(1.0)
+    found = paragraphs(docs).select("doc_id", "paragraph", "line", _like_statement(spark).alias("like"), _terms(F.col("words")).alias("terms"))
+    lines = write_parquet(terms.transform(found).drop("terms"), new_location(spark, "licence-paragraphs"))
+    unlike = lines.where("not like").groupBy("features").agg(F.count("*").alias("n")).persist()
+    total = unlike.agg(F.sum("n")).first()[0] or 0
     label = F.array_position(F.array(*map(F.lit, classes)), F.col("family")) - 1
-    hashing = HashingTF(numFeatures=BUCKETS, binary=True, inputCol="terms", outputCol="features")
-    ready = hashing.transform(
-        examples.select(label.cast("double").alias("label"), _terms(F.col("words")).alias("terms"))
-    ).coalesce(4)
-    model = LogisticRegression(maxIter=40, regParam=1e-4, standardization=False, family="multinomial").fit(ready)
-    trained = LicenceModel(model, hashing, classes, 0.5)
-    unseen = trained.scored(drawn.where("aside").select("words")).select((1 - F.col("chances")[0]).alias("licence"))
-    alarm = unseen.agg(F.percentile("licence", 1 - FALSE_ALARMS)).first()[0]
-    drawn.unpersist()
-    trained.threshold = min(0.95, max(0.5, alarm or 0.0))
-    return trained
+    examples = terms.transform(told).select(label.cast("double").alias("label"), "features", F.lit(1.0).alias("weight")).union(
+        unlike.select(F.lit(0.0), "features", F.col("n") * min(1.0, CORPUS_WEIGHT / max(1, total)))
+    )
+    model = LogisticRegression(maxIter=40, regParam=1e-4, standardization=False, family="multinomial", weightCol="weight").fit(examples)
+    trained = LicenceModel(model, classes, 0.5)
+    trained.threshold = _threshold(trained.scored(unlike), total)
+    unlike.unpersist()
+    told.unpersist()
+    return trained, lines.drop("like")
 
 
 def licence_statements(docs: DataFrame) -> DataFrame:
@@ -273,10 +309,11 @@ def licence_statements(docs: DataFrame) -> DataFrame:
     listed family is likely enough or confirmed by its statements. Null, empty
     and blank texts have no statements. ``doc_id`` must be unique and not null.
     """
-    spark, model = docs.sparkSession, train_licence_model(docs)
+    spark, (model, lines) = docs.sparkSession, train_licence_model(docs)
     best = F.array_max(F.transform(F.slice("chances", 2, len(model.classes) - 1), lambda p, i: F.struct(p.alias("p"), i.alias("i"))))
     names = F.array(*map(F.lit, model.classes[1:]))
-    found = model.scored(paragraphs(docs)).where(1 - F.col("chances")[0] >= model.threshold).withColumn("best", best)
+    found = model.scored(lines).where(1 - F.col("chances")[0] >= model.threshold)
+    found = found.select("*", _once(_words(F.col("line"))).alias("words")).withColumn("best", best)
     found = found.withColumn("guess", F.element_at(names, F.col("best.i") + 1))
     shares = _statement_shares(spark)
     own = F.coalesce(*[F.when(F.col("guess") == family, share) for family, share in shares.items()])

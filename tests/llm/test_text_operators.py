@@ -204,6 +204,19 @@ def test_licence_texts_headings_and_names(spark):
     assert {r.doc_id: r.family for r in got} == dict(enumerate(said.values()))
 
 
+def test_licence_model_learns_from_every_paragraph(spark):
+    """Made-up sentences; the same ones under other ids give the same model, as none is left out."""
+    rng = random.Random(6)
+    words = sorted({word for line in licences.PLAIN for word in line.split()} | {"written", "version", "permission", "source"})
+    texts = ["\n".join(" ".join(rng.choices(words, k=rng.randint(1, 6))) for _ in range(50)) for _ in range(400)]
+    models = []
+    for first in (0, 1_000_000):
+        docs = spark.createDataFrame([(first + i, text) for i, text in enumerate(texts)], "doc_id long, text string")
+        models.append(licences.train_licence_model(docs)[0])
+    assert np.allclose(models[0].model.coefficientMatrix.toArray(), models[1].model.coefficientMatrix.toArray(), atol=1e-6)
+    assert models[0].threshold == models[1].threshold
+
+
 @pytest.mark.parametrize("count", [0, 5, 1000])
 def test_shards_are_even_and_keep_groups(spark, count):
     """A third of all rows share one hub; it is larger than a shard and fills as few as it can."""
